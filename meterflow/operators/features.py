@@ -32,20 +32,25 @@ def feature_summary(features: DataFrame) -> DataFrame:
     """
     long = _feature_values(features)
     basic = long.groupBy("feature").agg(
-        F.count("value").alias("count"), F.avg("value").alias("mean"),
+        F.count("value").alias("count"), exact_mean(F.col("value")).cast("double").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
         F.max("value").alias("max"))
     quarts = exact_quantiles(long, "value", {"q25": 0.25, "q50": 0.5, "q75": 0.75},
                              tiebreak=[CONSUMER_ID], group=["feature"])
     names = features.sparkSession.range(1).select(
         F.explode(F.array(*[F.lit(f) for f in FEATURES])).alias("feature"))
-    r = lambda c: F.round(F.col(c), 2).alias(c)
+    r = lambda c: F.round(F.col(c), 2).cast("double").alias(c)
     return (names.join(basic, "feature", "left").join(quarts, "feature", "left")
             .select("feature", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
                     r("mean"), r("std"), r("min"), r("q25"), r("q50"), r("q75"), r("max")))
 
 
+def exact_mean(c: F.Column) -> F.Column:
+    """Mean as an exact decimal sum over the count, so that sum order cannot move a tie."""
+    return F.avg(c.cast("decimal(38,12)"))
+
+
 def feature_means_by_class(features: DataFrame) -> DataFrame:
-    """Mean of each feature per label present, NULLs skipped, rounded to 2 places."""
+    """Mean of each feature per label present, NULLs skipped, rounded half-up to 2 places."""
     return features.groupBy(LABEL).agg(*[
-        F.round(F.avg(F.col(f).cast("double")), 2).alias(f) for f in FEATURES])
+        F.round(exact_mean(F.col(f)), 2).cast("double").alias(f) for f in FEATURES])
