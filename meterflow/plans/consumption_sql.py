@@ -187,3 +187,55 @@ SELECT count(DISTINCT cons_no) AS consumers, 365 AS days,
        avg(kwh) FILTER (WHERE flag = 1) AS mean_theft
 FROM cells
 """
+
+# Brute-force neighbours: every pair of theft consumers, the k = min(5, m - 1) nearest kept.
+SMOTE_NEIGHBORS_SQL = CONSUMER_CELLS + """
+, vectors AS (
+  SELECT cons_no, any_value(flag) AS flag, list(coalesce(kwh, 0.0) ORDER BY day_idx) AS v
+  FROM cells GROUP BY cons_no
+),
+theft AS (SELECT * FROM vectors WHERE flag = 1),
+pairs AS (
+  SELECT a.cons_no, b.cons_no AS neighbour_cons_no,
+         sqrt(list_sum(list_transform(list_zip(a.v, b.v), lambda p: (p[1] - p[2]) * (p[1] - p[2]))))
+           AS distance
+  FROM theft a JOIN theft b ON a.cons_no <> b.cons_no
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY cons_no ORDER BY distance, neighbour_cons_no) AS rn
+  FROM pairs
+)
+SELECT cons_no, CAST(rn AS INTEGER) AS neighbour_rank, neighbour_cons_no, distance FROM ranked
+WHERE rn <= least(5, (SELECT count(*) FROM theft) - 1)
+"""
+
+VARIANT_DISTRIBUTION_SQL = CONSUMER_CELLS + """
+, labels AS (SELECT cons_no, any_value(flag) AS flag FROM cells GROUP BY cons_no),
+augmented AS (
+  SELECT l.flag, v.theft_type FROM labels l,
+  (VALUES ('Normal'), ('Partial_Bypass'), ('Total_Bypass'), ('Price_Shifting')) v(theft_type)
+),
+counts AS (
+  SELECT 'theft_type' AS dimension, theft_type AS value, count(*) AS rows FROM augmented GROUP BY 2
+  UNION ALL
+  SELECT 'flag', CAST(flag AS VARCHAR), count(*) FROM augmented GROUP BY 2
+)
+SELECT dimension, value, rows, round(100.0 * rows / (SELECT count(*) FROM augmented), 2) AS percent
+FROM counts
+"""
+
+WIDE_ROUNDTRIP_SQL = f"""
+WITH distinct_rows AS (SELECT DISTINCT * FROM daily_consumption),
+consumers AS (
+  SELECT * FROM distinct_rows
+  WHERE cons_no IN (SELECT cons_no FROM distinct_rows GROUP BY cons_no HAVING count(*) = 1)
+)
+SELECT cons_no,
+       CASE WHEN trim(flag) = 'Theft' THEN 1
+            WHEN regexp_full_match(trim(flag), '{NUMBER_REGEX}')
+                 AND round_even(CAST(trim(flag) AS DOUBLE), 0) = 1 THEN 1
+            ELSE 0 END AS flag,
+       CASE WHEN regexp_full_match(trim(COLUMNS(* EXCLUDE (cons_no, flag))), '{NUMBER_REGEX}')
+            THEN CAST(trim(COLUMNS(* EXCLUDE (cons_no, flag))) AS DOUBLE) END
+FROM consumers
+"""

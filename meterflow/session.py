@@ -64,3 +64,16 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Path of one source table (one Parquet file or folder per table)."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def materialize(df, job: str):
+    """Write ``df`` once to a fresh shared folder and return a scan of it.
+
+    Cuts the lineage of iterative jobs: a lost executor re-reads the written
+    table instead of recomputing every earlier step. The plan runs once,
+    unlike ``checkpoint()`` on an uncached frame.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, job)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
