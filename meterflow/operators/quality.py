@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.text import is_number_text, zone_prefix
-from meterflow.sources.telemetry import distinct_readings
 
 STATUSES = ("Normal", "Theft", "Fault")
 
@@ -18,8 +17,8 @@ def telemetry_validation(raw: DataFrame, zones: DataFrame) -> DataFrame:
     trimmed meter id's prefix names a zone; ``outside_zone`` needs a known zone
     and both coordinates, with the box edges counting as inside.
     """
-    rows = raw.agg(F.count(F.lit(1)).alias("rows"))
-    r = distinct_readings(raw)
+    # One scan: copies collapse in a group-by over the whole row that also counts them.
+    r = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
     z = zones.select(F.col("prefix").alias("_zp"), "lat_min", "lat_max", "lng_min", "lng_max")
     j = r.join(z, zone_prefix(F.col("meter_id")) == F.col("_zp"), "left")
     known = F.col("_zp").isNotNull()
@@ -28,6 +27,7 @@ def telemetry_validation(raw: DataFrame, zones: DataFrame) -> DataFrame:
               & F.col("lng").between(F.col("lng_min"), F.col("lng_max")))
     blank = F.col("meter_id").isNull() | (F.trim("meter_id") == "")
     counts = j.agg(
+        F.sum("_copies").alias("rows"),
         F.count(F.lit(1)).alias("readings"),
         F.count_if(blank).alias("null_meter"),
         F.count_if(F.col("ts").isNull()).alias("null_ts"),
@@ -40,7 +40,7 @@ def telemetry_validation(raw: DataFrame, zones: DataFrame) -> DataFrame:
         F.count_if((F.col("lat") == 0) & (F.col("lng") == 0)).alias("zero_coords"),
         F.count_if(~known).alias("unknown_zone"),
         F.count_if(known & both & ~inside).alias("outside_zone"))
-    out = rows.crossJoin(counts)
+    out = counts
     cols = ["rows", "readings"]
     return out.select(*[F.col(c).cast("bigint") for c in cols],
                       (F.col("rows") - F.col("readings")).cast("bigint").alias("redelivered"),

@@ -19,18 +19,31 @@ DEFAULT_CHUNK = "hour"
 
 
 def running_sum(df: DataFrame, key: str, ts: str, tiebreak: Sequence[str], value: str,
-                out: str, chunk: str = DEFAULT_CHUNK) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over the key's rows up to and including this one."""
+                out: str, chunk: str = DEFAULT_CHUNK, opening: DataFrame | None = None,
+                opening_default=None) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the key's rows up to and including this one.
+
+    ``opening`` (``key, _open``), when given, is added to every total, with
+    ``opening_default`` for keys it lacks; it is joined to the small per-chunk
+    table, not to the rows. The rows are joined
+    back with a left join, so no null filter is inferred on them and the
+    planner can share their scan and shuffle with the per-chunk aggregate.
+    """
     c = df.withColumn("_chunk", F.date_trunc(chunk, F.col(ts)))
     totals = c.groupBy(key, "_chunk").agg(F.sum(value).alias("_chunk_sum"))
     w_chunks = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_before", F.sum("_chunk_sum").over(w_chunks)).drop("_chunk_sum")
+    zero = F.lit(0).cast(c.schema[value].dataType)
+    offsets = totals.withColumn("_before", F.coalesce(F.sum("_chunk_sum").over(w_chunks), zero)
+                                ).drop("_chunk_sum")
+    if opening is not None:
+        offsets = offsets.join(opening, key, "left").withColumn(
+            "_before", F.col("_before") + F.coalesce(F.col("_open"), F.lit(opening_default)
+                                                      .cast(c.schema[value].dataType))).drop("_open")
     w_rows = (Window.partitionBy(key, "_chunk").orderBy(ts, *tiebreak)
               .rowsBetween(Window.unboundedPreceding, 0))
     inner = F.sum(value).over(w_rows)
-    return (c.join(offsets, [key, "_chunk"])
-            .withColumn(out, F.coalesce(F.col("_before"), F.lit(0).cast(c.schema[value].dataType))
-                        + inner)
+    return (c.join(offsets, [key, "_chunk"], "left")
+            .withColumn(out, F.col("_before") + inner)
             .drop("_chunk", "_before"))
 
 
