@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.text import NUMBER_PATTERN, parse_number, theft_label
 from meterflow.schemas import CONSUMER_ID, LABEL, VARIANT
-from meterflow.sources.consumption import column_array, day_columns, text_array
+from meterflow.sources.consumption import column_array, day_columns, quote, text_array
 
 
 def day_names(days: list[str]) -> Column:
@@ -74,6 +74,19 @@ def assemble_features(consumers: DataFrame) -> DataFrame:
     return consumers.select(CONSUMER_ID, theft_label(LABEL).alias(LABEL), vec.alias("features"))
 
 
+def zero_filled(consumers: DataFrame) -> DataFrame:
+    """The export with every day cell as a DOUBLE, gaps and junk filled with 0.
+
+    Keeps the id, the 0/1 label and the day columns in order; the numeric view
+    that balancing and model training start from.
+    """
+    days = day_columns(consumers)
+    pattern = NUMBER_PATTERN.replace("\\", "\\\\")
+    cells = [f"coalesce(CASE WHEN trim({quote(d)}) RLIKE '{pattern}' "
+             f"THEN try_cast(trim({quote(d)}) AS DOUBLE) END, 0D) AS {quote(d)}" for d in days]
+    return consumers.select(CONSUMER_ID, theft_label(LABEL).alias(LABEL), *[F.expr(c) for c in cells])
+
+
 def consumer_statistics(consumers: DataFrame) -> DataFrame:
     """Seven statistics per consumer over its present cells.
 

@@ -9,7 +9,7 @@ from meterflow.sources.consumption import (
     read_wide_csv,
     write_wide_csv,
 )
-from meterflow.sources.telemetry import distinct_readings, read_readings
+from meterflow.sources.telemetry import distinct_readings, read_readings, read_readings_json
 
 __all__ = [
     "read_table",
@@ -21,4 +21,5 @@ __all__ = [
     "write_wide_csv",
     "distinct_readings",
     "read_readings",
+    "read_readings_json",
 ]

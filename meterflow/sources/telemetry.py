@@ -30,3 +30,14 @@ def usable_readings(readings: DataFrame) -> DataFrame:
     """Readings with a non-blank meter id and a time; ``meter_id`` is trimmed, case kept."""
     return (readings.withColumn("meter_id", trimmed_meter_id("meter_id"))
             .filter((F.col("meter_id") != "") & F.col("ts").isNotNull()))
+
+
+def read_readings_json(spark: SparkSession, path: str) -> DataFrame:
+    """Scan reading documents exported as JSON lines, with the declared telemetry schema.
+
+    Fields missing from a document read as NULL; the typed view then treats a
+    missing or unparsable load as 0 and a missing status as ``''``.
+    """
+    from meterflow.schemas import METER_READINGS
+    return (spark.read.schema(METER_READINGS).option("mode", "PERMISSIVE")
+            .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").json(path))

@@ -297,3 +297,22 @@ def test_unpivot_keeps_every_cell(spark):
     assert [(r.day_idx, r.day, r.kwh, r.flag) for r in rows] == [
         (0, "d0", 1.0, 1), (1, "d1", None, 1), (2, "d2", None, 1), (3, "d3", 2.0, 1)]
     assert [(r.day_idx, r.raw) for r in readings.junk_cells(df).collect()] == [(2, "x")]
+
+
+def test_zero_filled_view(spark):
+    df = wide(spark, [("a", "1", " 2 ", None, "15d", "1e1")], days=("d0", "d1", "d2", "d3"))
+    r = readings.zero_filled(df).first()
+    assert (r.flag, r.d0, r.d1, r.d2, r.d3) == (1, 2.0, 0.0, 0.0, 10.0)
+
+
+def test_json_telemetry_documents(spark, tmp_path):
+    from meterflow.plans.telemetry import typed_readings
+    from meterflow.sources.telemetry import read_readings_json
+    p = tmp_path / "r.json"
+    p.write_text('{"reading_id": 1, "meter_id": " m1", "ts": "2026-01-05T15:07:00", "current_load": "n/a"}\n'
+                 '{"reading_id": 2, "meter_id": "m2", "ts": "2026-01-05T15:08:00.500000", "status": "Theft", '
+                 '"current_load": "2.5", "lat": 1.0, "lng": 2.0}\n')
+    rows = {r.reading_id: r for r in typed_readings(read_readings_json(spark, str(p))).collect()}
+    assert (rows[1].meter_id, rows[1].status, rows[1].load_kw) == ("m1", "", Decimal("0.000"))
+    assert (rows[2].status, rows[2].load_kw, rows[2].ts) == ("Theft", Decimal("2.500"),
+                                                             dt.datetime(2026, 1, 5, 15, 8, 0, 500000))
