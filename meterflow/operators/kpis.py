@@ -107,3 +107,21 @@ def zone_theft_loss(readings: DataFrame, zones: DataFrame) -> DataFrame:
     # One row per zone: the zone table is a small fixed dimension.
     w = Window.orderBy(F.col("loss_abs").desc(), F.col("prefix"))
     return out.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def zone_monthly_theft_loss(readings: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per zone and calendar month of the reading time: theft readings, exact load, loss.
+
+    Readings without a time or a zone are left out; zones and months without
+    theft do not appear.
+    """
+    r = readings.filter(F.col("ts").isNotNull() & (F.col("status") == "Theft")).select(
+        zone_prefix(F.col("meter_id")).alias("_raw"),
+        F.date_trunc("month", F.col("ts")).cast("date").alias("month"),
+        load_value("current_load").alias("_load"))
+    per = r.groupBy("_raw", "month").agg(F.count(F.lit(1)).alias("theft"), F.sum("_load").alias("_sum"))
+    j = per.join(zones.select("prefix", "city"), F.col("_raw") == F.col("prefix"))
+    loss = theft_loss(F.col("theft"), F.col("_sum"))
+    return j.select("prefix", "city", "month", F.col("theft").cast("bigint"),
+                    F.round("_sum", 3).cast("decimal(18,3)").alias("theft_load"),
+                    loss.alias("loss"), F.abs(loss).alias("loss_abs"))

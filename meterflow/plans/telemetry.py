@@ -111,3 +111,17 @@ def meter_state_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return metering.merge_meter_state(metering.meter_totals(r),
                                       read_table(spark, data_dir, "meter_state"),
                                       read_table(spark, data_dir, "meter_zones"))
+
+
+def zone_monthly_theft_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated theft loss per zone and month, to follow where losses grow."""
+    r = distinct_readings(read_readings(spark, data_dir), "reading_id", "meter_id", "ts", "status",
+                          "current_load")
+    return kpis.zone_monthly_theft_loss(r, read_table(spark, data_dir, "meter_zones"))
+
+
+def meter_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy, readings, mean and peak load per meter and day."""
+    r = usable_readings(distinct_readings(read_readings(spark, data_dir), "reading_id", "meter_id",
+                                          "ts", "current_load"))
+    return metering.daily_energy(r)

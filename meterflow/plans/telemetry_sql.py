@@ -213,3 +213,25 @@ SELECT u.meter_id,
        CASE WHEN used IS NOT NULL THEN l.ts ELSE ts END AS ts
 FROM units u LEFT JOIN meter_zones z ON {PREFIX.replace('meter_id', 'u.meter_id')} = z.prefix
 """
+
+ZONE_MONTHLY_THEFT_LOSS_SQL = READINGS + f"""
+, per AS (
+  SELECT z.prefix, z.city, CAST(date_trunc('month', p.ts) AS DATE) AS month, count(*) AS theft,
+         sum(p.load) AS theft_load
+  FROM parsed p JOIN meter_zones z ON p.raw_prefix = z.prefix
+  WHERE p.ts IS NOT NULL AND p.status = 'Theft'
+  GROUP BY z.prefix, z.city, month
+)
+SELECT prefix, city, month, theft, CAST(theft_load AS DECIMAL(18,3)) AS theft_load,
+       {_LOSS} AS loss, abs({_LOSS}) AS loss_abs
+FROM per
+"""
+
+METER_DAILY_ENERGY_SQL = READINGS + """
+SELECT meter_id, CAST(ts AS DATE) AS day, count(*) AS readings,
+       CAST(sum(CAST(CAST(sign(CAST(load * 1000000 AS HUGEINT))
+                    * ((abs(CAST(load * 1000000 AS HUGEINT)) * 14 + 360000) // 720000)
+                    AS DECIMAL(18,0)) / 10000 AS DECIMAL(18,4))) AS DECIMAL(18,4)) AS energy_kwh,
+       avg(CAST(load AS DOUBLE)) AS mean_load, CAST(max(load) AS DECIMAL(18,3)) AS peak_load
+FROM usable GROUP BY meter_id, CAST(ts AS DATE)
+"""
