@@ -167,3 +167,17 @@ def test_wide_roundtrip_is_exact(spark, consumers):
     orig = consumers.select("cons_no", readings.theft_label("flag").alias("flag"),
                             *[readings.parse_number(d).alias(d) for d in days])
     assert back.exceptAll(orig).count() == 0 and orig.exceptAll(back).count() == 0
+
+
+def test_neighbours_with_many_copies(spark):
+    # Made-up points: eight copies of the origin, two copies of (1, 1) and three loners.
+    pts = {f"z{i}": [0.0, 0.0] for i in range(8)}
+    pts.update({"p1": [1.0, 1.0], "p2": [1.0, 1.0], "q": [0.5, 0.0], "r": [4.0, 4.0], "t": [9.0, 0.0]})
+    df = spark.createDataFrame(list(pts.items()), "id string, features array<double>")
+    got = {(r.id, r.neighbour_rank): (r.neighbour_id, r.distance)
+           for r in neighbors.nearest_neighbors(df, 3).collect()}
+    assert len(got) == 3 * len(pts)
+    for i, v in pts.items():
+        order = sorted((math.dist(v, w), j) for j, w in pts.items() if j != i)[:3]
+        assert [got[(i, k + 1)][0] for k in range(3)] == [j for _, j in order]
+        assert [got[(i, k + 1)][1] for k in range(3)] == pytest.approx([d for d, _ in order])

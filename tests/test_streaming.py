@@ -50,3 +50,22 @@ def test_meter_state_and_kpis_stream_equal_batch(spark):
     k = state.grid_kpi_stream(spark, src, f"{work}/kpi")
     kb = telemetry.grid_kpis(spark, SF)
     assert_same_rows(k, kb.columns, [tuple(r) for r in kb.collect()])
+
+
+def test_retried_batch_replaces_its_own_output(spark):
+    from meterflow.operators import alerts
+    work = tempfile.mkdtemp(prefix="run-")
+    r = read_table(spark, SF, "meter_readings")
+    zones = read_table(spark, SF, "meter_zones")
+    messages = alerts.message_table(spark)
+    first = r.filter(F.col("ts") < "2026-02-01")
+    second = r.filter(F.col("ts").isNull() | (F.col("ts") >= "2026-02-01"))
+    ingest.ingest_batch(first, 0, work, zones, messages)
+    ingest.ingest_batch(second, 1, work, zones, messages)
+    before = sorted(spark.read.parquet(f"{work}/readings").collect())
+    # The same batch delivered again after a failure: same id, same input.
+    ingest.ingest_batch(second, 1, work, zones, messages)
+    after = sorted(spark.read.parquet(f"{work}/readings").collect())
+    assert before == after
+    assert spark.read.parquet(f"{work}/alerts").select("alert_id").distinct().count() == \
+        spark.read.parquet(f"{work}/alerts").count()
