@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterflow.operators import anomaly, features, profiling, readings
 from meterflow.schemas import CONSUMER_ID, LABEL

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from meterflow.operators import augment, neighbors, ranking, readings, scaling, smote, split
+from meterflow.operators import augment, neighbors, ranking, readings, smote, split
 from meterflow.plans import consumption, training
 from tests.conftest import data_root
 
