@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterflow.operators.ranking import exact_quantiles
 from meterflow.operators.readings import consumer_statistics
 from meterflow.schemas import CONSUMER_ID, LABEL
+from meterflow.session import materialize
 
 FEATURES = ("mean_kwh", "peak_kwh", "min_kwh", "std_kwh", "range_kwh", "zero_days",
             "missing_days")
@@ -30,7 +31,8 @@ def feature_summary(features: DataFrame) -> DataFrame:
     NULL values are skipped; all statistics but the count are rounded to 2
     places. Quartiles are exact (see :mod:`meterflow.operators.ranking`).
     """
-    long = _feature_values(features)
+    # The narrow per-feature table is written once and read by both branches.
+    long = materialize(_feature_values(features), "feature_summary/values")
     basic = long.groupBy("feature").agg(
         F.count("value").alias("count"), exact_mean(F.col("value")).cast("double").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
