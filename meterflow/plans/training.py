@@ -114,16 +114,15 @@ def theft_model_training_job(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def _data_version(spark: SparkSession, data_dir: str) -> str:
-    """A digest of the export's files (paths, sizes, times), naming its stored model."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, "daily_consumption"))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    it = fs.listFiles(path, True)
-    parts = []
-    while it.hasNext():
-        st = it.next()
-        parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+    """A digest of the export's files (paths, sizes, times), naming its stored model.
+
+    Taken from the file-metadata column, so only file listings and footers are read.
+    """
+    files = (spark.read.parquet(table_path(data_dir, "daily_consumption"))
+             .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+             .distinct().collect())
+    parts = sorted(f"{r[0]}:{r[1]}:{r[2]}" for r in files)
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:16]
 
 
 def stored_model_dir(spark: SparkSession, data_dir: str) -> str:

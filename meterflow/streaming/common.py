@@ -4,26 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
-    return bool(fs.exists(p))
+    """True when ``path`` holds a readable Parquet table."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: a folder as is, a single file as a glob."""
-    p, fs = _fs(spark, path)
-    if fs.exists(p) and not fs.getFileStatus(p).isDirectory():
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException:
+        return path
+    single = len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").rsplit("/", 1)[-1])
+    if single:
         head, name = path.rstrip("/").rsplit("/", 1)
         return f"{head}/{name[:-1]}[{name[-1]}]"
     return path
@@ -48,13 +51,13 @@ def versions(spark: SparkSession, root: str, prefix: str = "v=") -> list[int]:
     """Version numbers written under ``root`` (folders named ``v=N``)."""
     if not exists(spark, root):
         return []
-    p, fs = _fs(spark, root)
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
-            out.append(int(name[len(prefix):]))
-    return sorted(out)
+    found = set()
+    for f in spark.read.parquet(root).inputFiles():
+        rest = f.split(root.rstrip("/").split(":", 1)[-1], 1)[-1].lstrip("/")
+        head = rest.split("/", 1)[0]
+        if head.startswith(prefix) and head[len(prefix):].isdigit():
+            found.add(int(head[len(prefix):]))
+    return sorted(found)
 
 
 def previous_version(spark: SparkSession, root: str, batch_id: int) -> str | None:
