@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the consumption queries, used as test oracles.
+"""Oracle SQL (DuckDB dialect) for the consumption queries, used as test oracles.
 
 Each constant states in plain SQL what the matching query in
 :mod:`meterflow.plans.consumption` returns, over the export registered as a

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the telemetry queries, used as test oracles.
+"""Oracle SQL (DuckDB dialect) for the telemetry queries, used as test oracles.
 
 Readings are ``meter_readings`` rows counted once per ``reading_id``; loads are
 parsed exactly as decimals; rounding of ratios uses integer arithmetic so that

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the screen and billing queries, used as test oracles."""
+"""Oracle SQL (DuckDB dialect) for the screen and billing queries, used as test oracles."""
 
 ALERT_FEED_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY ts DESC, alert_id DESC) AS INTEGER) AS position, alert_id,
