@@ -1,4 +1,8 @@
-"""Small hand-made cases for the rules behind each operator."""
+"""Small hand-made cases for the rules behind each operator.
+
+Every row built in this module (meters, readings, tickets, alerts, documents) is made
+up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -309,6 +313,7 @@ def test_json_telemetry_documents(spark, tmp_path):
     from meterflow.plans.telemetry import typed_readings
     from meterflow.sources.telemetry import read_readings_json
     p = tmp_path / "r.json"
+    # Two made-up reading documents, one with a junk load and no status.
     p.write_text('{"reading_id": 1, "meter_id": " m1", "ts": "2026-01-05T15:07:00", "current_load": "n/a"}\n'
                  '{"reading_id": 2, "meter_id": "m2", "ts": "2026-01-05T15:08:00.500000", "status": "Theft", '
                  '"current_load": "2.5", "lat": 1.0, "lng": 2.0}\n')

@@ -1,4 +1,8 @@
-"""Laws that hold whatever the data: splits, draws, SMOTE, scalers, ranks, partitioning."""
+"""Laws that hold whatever the data: splits, draws, SMOTE, scalers, ranks, partitioning.
+
+Every row built in this module (meters, readings, tickets, alerts, documents) is made
+up for the tests.
+"""
 
 from __future__ import annotations
 
