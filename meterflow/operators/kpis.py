@@ -117,7 +117,7 @@ def zone_monthly_theft_loss(readings: DataFrame, zones: DataFrame) -> DataFrame:
     """
     r = readings.filter(F.col("ts").isNotNull() & (F.col("status") == "Theft")).select(
         zone_prefix(F.col("meter_id")).alias("_raw"),
-        F.date_trunc("month", F.col("ts")).cast("date").alias("month"),
+        F.trunc(F.to_date("ts"), "month").alias("month"),
         load_value("current_load").alias("_load"))
     per = r.groupBy("_raw", "month").agg(F.count(F.lit(1)).alias("theft"), F.sum("_load").alias("_sum"))
     j = per.join(zones.select("prefix", "city"), F.col("_raw") == F.col("prefix"))

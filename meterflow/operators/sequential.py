@@ -16,6 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 DEFAULT_CHUNK = "hour"
+# Sortable text keys of a naive timestamp, so chunking never passes through a time zone.
+CHUNK_FORMATS = {"hour": "yyyy-MM-dd HH", "day": "yyyy-MM-dd", "month": "yyyy-MM"}
+
+
+def _chunk(ts: str, unit: str) -> F.Column:
+    return F.date_format(F.col(ts), CHUNK_FORMATS[unit])
 
 
 def running_sum(df: DataFrame, key: str, ts: str, tiebreak: Sequence[str], value: str,
@@ -29,7 +35,7 @@ def running_sum(df: DataFrame, key: str, ts: str, tiebreak: Sequence[str], value
     back with a left join, so no null filter is inferred on them and the
     planner can share their scan and shuffle with the per-chunk aggregate.
     """
-    c = df.withColumn("_chunk", F.date_trunc(chunk, F.col(ts)))
+    c = df.withColumn("_chunk", _chunk(ts, chunk))
     totals = c.groupBy(key, "_chunk").agg(F.sum(value).alias("_chunk_sum"))
     w_chunks = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     zero = F.lit(0).cast(c.schema[value].dataType)
@@ -54,7 +60,7 @@ def previous_values(df: DataFrame, key: str, ts: str, tiebreak: Sequence[str],
 
     The key's first row gets NULLs.
     """
-    c = df.withColumn("_chunk", F.date_trunc(chunk, F.col(ts)))
+    c = df.withColumn("_chunk", _chunk(ts, chunk))
     order = F.struct(F.col(ts), *[F.col(t) for t in tiebreak])
     packed = F.struct(*[F.col(v) for v in values])
     lasts = c.groupBy(key, "_chunk").agg(F.max_by(packed, order).alias("_last"))
