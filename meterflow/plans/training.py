@@ -82,13 +82,15 @@ def prepare_training(vectors: DataFrame, assignment: DataFrame) -> tuple[DataFra
 
 def theft_model_training_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                              num_trees: int = model.N_TREES, max_depth: int = model.MAX_DEPTH,
-                             seed: int = model.SEED) -> DataFrame:
+                             seed: int = model.SEED, publish: bool = True) -> DataFrame:
     """Split 80/20 by class, balance the training part, scale, fit the forest, report quality.
 
     Writes the model directory (forest, scaler, day order) to ``out_dir/model``,
     the train/test assignment, the per-split metrics and an overfitting check,
     and returns rows ``train`` (balanced) and ``test`` with confusion counts,
-    accuracy, FPR and FNR in percent.
+    accuracy, FPR and FNR in percent. With ``publish`` (and the default
+    parameters), the model also becomes the stored model of this export
+    version when none is stored yet, for the scoring and evaluation jobs.
     """
     out = out_dir or run_dir(spark, "theft_model_training")
     vectors, days = consumer_vectors(spark, data_dir)
@@ -110,9 +112,22 @@ def theft_model_training_job(spark: SparkSession, data_dir: str, out_dir: str |
     if row and row["overfit_warning"]:
         log.warning("train accuracy %.2f exceeds test accuracy %.2f by more than %.0f points",
                     row["train_accuracy"], row["test_accuracy"], metrics.OVERFIT_GAP)
+    defaults = (num_trees, max_depth, seed) == (model.N_TREES, model.MAX_DEPTH, model.SEED)
+    if publish and defaults:
+        _publish(spark, data_dir, out)
     return rates.select("split", "rows", "tn", "fp", "fn", "tp", "accuracy", "fpr", "fnr")
 
 
+def _publish(spark: SparkSession, data_dir: str, trained: str) -> None:
+    """Store a trained run as this export's model unless one is stored already."""
+    path = stored_model_dir(spark, data_dir)
+    if model.model_exists(spark, f"{path}/model"):
+        return
+    forest, scaler, days = model.load_model(spark, f"{trained}/model")
+    spark.read.parquet(f"{trained}/assignment").write.mode("overwrite").parquet(f"{path}/assignment")
+    model.save_model(f"{path}/model", forest, scaler, days, spark)
+
+
 def _data_version(spark: SparkSession, data_dir: str) -> str:
     """A digest of the export's files (paths, sizes, times), naming its stored model.
 
@@ -134,11 +149,7 @@ def ensure_trained(spark: SparkSession, data_dir: str) -> str:
     """Train and store the model for this export unless it is already stored; return its folder."""
     path = stored_model_dir(spark, data_dir)
     if not model.model_exists(spark, f"{path}/model"):
-        src = f"{path}/runs/{uuid.uuid4().hex}"
-        theft_model_training_job(spark, data_dir, out_dir=src)
-        forest, scaler, days = model.load_model(spark, f"{src}/model")
-        model.save_model(f"{path}/model", forest, scaler, days, spark)
-        spark.read.parquet(f"{src}/assignment").write.mode("overwrite").parquet(f"{path}/assignment")
+        theft_model_training_job(spark, data_dir, out_dir=f"{path}/runs/{uuid.uuid4().hex}")
     return path
 
 
