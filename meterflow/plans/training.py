@@ -33,6 +33,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day standardised with the training consumers' mean and population deviation."""
     vectors, _ = consumer_vectors(spark, data_dir)
+    vectors = materialize(vectors, "standard_scale/vectors")
     assignment = split.stratified_split(vectors.select(CONSUMER_ID, LABEL))
     cells = scaling.vector_cells(vectors)
     train = cells.join(assignment.filter(F.col("split") == "train").select(CONSUMER_ID),
@@ -71,12 +72,10 @@ def prepare_training(vectors: DataFrame, assignment: DataFrame) -> tuple[DataFra
     train = tagged.filter(F.col("split") == "train").drop("split")
     test = tagged.filter(F.col("split") == "test").drop("split")
     balanced = materialize(smote.smote_balance(train), "training/balanced")
-    balanced = balanced.withColumn("_row", F.monotonically_increasing_id())
-    cells = balanced.select("_row", F.posexplode("features").alias("day_idx", "value")).withColumnRenamed(
-        "_row", CONSUMER_ID)
-    scaler = materialize(scaling.fit_standard(cells.withColumn("day_idx", F.col("day_idx").cast("int"))),
-                         "training/scaler")
-    return (scaling.standardize_vectors(balanced.drop("_row", "synthetic"), scaler),
+    cells = balanced.select(F.posexplode("features").alias("day_idx", "value")).withColumn(
+        "day_idx", F.col("day_idx").cast("int"))
+    scaler = materialize(scaling.fit_standard(cells), "training/scaler")
+    return (scaling.standardize_vectors(balanced.drop("synthetic"), scaler),
             scaling.standardize_vectors(test, scaler), scaler)
 
 
