@@ -76,10 +76,13 @@ def new_readings(batch: DataFrame, batch_id: int, seen_root: str) -> DataFrame:
 
     Exact copies inside the batch collapse by a full-row distinct. Ids of
     earlier batches are read from ``seen_root`` only for the event dates of
-    this batch, so the lookup does not grow with the whole history.
+    this batch, so the lookup does not grow with the whole history. The result
+    (with an added ``event_date`` column) is cached; the caller releases it with
+    ``unpersist()`` after the batch.
     """
     spark = batch.sparkSession
     rows = batch.distinct().withColumn("event_date", F.to_date("ts")).persist()
+    fresh = rows
     if exists(spark, seen_root):
         dates = [r[0] for r in rows.select("event_date").distinct().collect()]
         day_filter = F.col("event_date").isin([d for d in dates if d is not None])
@@ -87,10 +90,12 @@ def new_readings(batch: DataFrame, batch_id: int, seen_root: str) -> DataFrame:
             day_filter = day_filter | F.col("event_date").isNull()
         seen = (spark.read.parquet(seen_root)
                 .filter((F.col("batch_id") < batch_id) & day_filter).select("reading_id"))
-        rows = rows.join(seen, "reading_id", "left_anti")
-    (rows.select("reading_id", "event_date").write.mode("overwrite").partitionBy("event_date")
+        fresh = rows.join(seen, "reading_id", "left_anti")
+    fresh = fresh.persist()
+    (fresh.select("reading_id", "event_date").write.mode("overwrite").partitionBy("event_date")
      .parquet(f"{seen_root}/batch_id={batch_id}"))
-    return rows.drop("event_date")
+    rows.unpersist()
+    return fresh
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:

@@ -23,8 +23,8 @@ TYPED = T.StructType([
 def ingest_batch(batch: DataFrame, batch_id: int, out: str, zones: DataFrame,
                  messages: DataFrame) -> None:
     """One micro-batch: new readings to the typed table, the quarantine, logs and alerts."""
-    fresh = new_readings(batch, batch_id, f"{out}/seen").persist()
-    write_batch(quarantined_readings(fresh), f"{out}/quarantine", batch_id)
+    fresh = new_readings(batch, batch_id, f"{out}/seen")
+    write_batch(quarantined_readings(fresh.drop("event_date")), f"{out}/quarantine", batch_id)
     write_batch(typed_readings(fresh), f"{out}/readings", batch_id)
     usable = usable_readings(fresh)
     write_batch(alerts.derive_meter_logs(usable, messages), f"{out}/logs", batch_id)

@@ -32,10 +32,12 @@ def _fold(spark: SparkSession, root: str, batch_id: int, partial: DataFrame, com
 def meter_state_batch(batch: DataFrame, batch_id: int, out: str, meter_state: DataFrame,
                       zones: DataFrame) -> None:
     spark = batch.sparkSession
-    fresh = usable_readings(new_readings(batch, batch_id, f"{out}/seen"))
-    totals = _fold(spark, f"{out}/totals", batch_id, metering.meter_totals(fresh), metering.add_totals)
+    fresh = new_readings(batch, batch_id, f"{out}/seen")
+    totals = _fold(spark, f"{out}/totals", batch_id, metering.meter_totals(usable_readings(fresh)),
+                   metering.add_totals)
     snapshot = metering.merge_meter_state(totals, meter_state, zones)
     snapshot.write.mode("overwrite").parquet(f"{out}/snapshot/v={batch_id}")
+    fresh.unpersist()
 
 
 def meter_state_stream(spark: SparkSession, source: str, meter_state: DataFrame, zones: DataFrame,
@@ -81,6 +83,7 @@ def grid_kpi_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     spark = batch.sparkSession
     fresh = new_readings(batch, batch_id, f"{out}/seen")
     _fold(spark, f"{out}/counts", batch_id, _grid_partial(fresh), _add_grid)
+    fresh.unpersist()
 
 
 def grid_kpis_from_counts(counts: DataFrame) -> DataFrame:
