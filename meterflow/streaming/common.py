@@ -61,7 +61,13 @@ def versions(spark: SparkSession, root: str, prefix: str = "v=") -> list[int]:
 
 
 def previous_version(spark: SparkSession, root: str, batch_id: int) -> str | None:
-    """The latest ``v=N`` folder under ``root`` written by an earlier batch."""
+    """The latest ``v=N`` folder under ``root`` written by an earlier batch.
+
+    Committed batches write their version in order, so ``v=batch_id-1`` is
+    checked first; the folder listing is only a fallback.
+    """
+    if batch_id > 0 and exists(spark, f"{root}/v={batch_id - 1}"):
+        return f"{root}/v={batch_id - 1}"
     earlier = [v for v in versions(spark, root) if v < batch_id]
     return f"{root}/v={earlier[-1]}" if earlier else None
 
@@ -71,29 +77,37 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return f"{root}/v={vs[-1]}" if vs else None
 
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 def new_readings(batch: DataFrame, batch_id: int, seen_root: str) -> DataFrame:
     """Readings of this batch not delivered before, recording their ids for later batches.
 
-    Exact copies inside the batch collapse by a full-row distinct. Ids of
-    earlier batches are read from ``seen_root`` only for the event dates of
-    this batch, so the lookup does not grow with the whole history. The result
+    Exact copies inside the batch collapse by a full-row distinct. The seen-id
+    index is laid out by event date, then batch id; only the folders of this
+    batch's event dates are listed and read, so the lookup does not grow with
+    the stream's history. This batch's folders are replaced (dynamic partition
+    overwrite), so a retried batch rewrites exactly its own entries. The result
     (with an added ``event_date`` column) is cached; the caller releases it with
     ``unpersist()`` after the batch.
     """
     spark = batch.sparkSession
     rows = batch.distinct().withColumn("event_date", F.to_date("ts")).persist()
+    dates = [r[0] for r in rows.select("event_date").distinct().collect()]
+    names = sorted(NULL_PARTITION if d is None else d.isoformat() for d in dates)
     fresh = rows
-    if exists(spark, seen_root):
-        dates = [r[0] for r in rows.select("event_date").distinct().collect()]
-        day_filter = F.col("event_date").isin([d for d in dates if d is not None])
-        if any(d is None for d in dates):
-            day_filter = day_filter | F.col("event_date").isNull()
-        seen = (spark.read.parquet(seen_root)
-                .filter((F.col("batch_id") < batch_id) & day_filter).select("reading_id"))
-        fresh = rows.join(seen, "reading_id", "left_anti")
+    if names:
+        pattern = f"{seen_root}/event_date={{{','.join(names)}}}"
+        try:
+            seen = (spark.read.option("basePath", seen_root).parquet(pattern)
+                    .filter(F.col("batch_id") < batch_id).select("reading_id"))
+            fresh = rows.join(seen, "reading_id", "left_anti")
+        except AnalysisException:
+            fresh = rows
     fresh = fresh.persist()
-    (fresh.select("reading_id", "event_date").write.mode("overwrite").partitionBy("event_date")
-     .parquet(f"{seen_root}/batch_id={batch_id}"))
+    (fresh.select("reading_id", "event_date", F.lit(batch_id).alias("batch_id"))
+     .write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
+     .partitionBy("event_date", "batch_id").parquet(seen_root))
     rows.unpersist()
     return fresh
 
