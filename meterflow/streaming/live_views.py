@@ -50,37 +50,47 @@ def _write(df: DataFrame, root: str, batch_id: int) -> DataFrame:
     return df.sparkSession.read.parquet(f"{root}/v={batch_id}")
 
 
-def apply_changes(changes: DataFrame, alert_table: DataFrame, tickets: DataFrame,
-                  archive: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame, DataFrame]:
-    """(alerts, tickets, archive, rejected reports, absorbed reports) after one batch of changes."""
-    kind = F.col("kind")
-    alert_table = alerts.mark_alerts_read(alert_table, changes.filter(kind == "alert_read")
-                                          .select("alert_id"))
-    tickets = faults.resolve_faults(tickets, changes.filter(kind == "resolve")
-                                    .select("fault_id", F.col("ts").alias("resolved_at")))
-    tickets = faults.acknowledge_faults(tickets, changes.filter(kind == "acknowledge").select("fault_id"))
-    archive = faults.archive_meters(archive, changes.filter(kind == "archive")
-                                    .select("meter_id", F.col("ts").alias("archived_at")))
-    reports = changes.filter(kind == "submit").select(
-        F.col("event_id").alias("request_id"), "meter_id", "issue", "ts")
-    tickets, rejected, absorbed = faults.submit_faults(tickets, reports)
-    return alert_table, tickets, archive, rejected, absorbed
-
-
 def refresh_batch(changes: DataFrame, batch_id: int, out: str, initial: dict[str, DataFrame],
                   loads: DataFrame) -> None:
+    """Apply one batch of changes; only tables whose change kinds occur are rewritten."""
     spark = changes.sparkSession
     changes = changes.persist()
+    kinds = {r[0] for r in changes.select("kind").distinct().collect()}
     cur = {n: _current(spark, f"{out}/{n}", batch_id, initial[n]) for n in ("alerts", "tickets", "archive")}
-    a, t, ar, rejected, absorbed = apply_changes(changes, cur["alerts"], cur["tickets"], cur["archive"])
-    a = _write(a, f"{out}/alerts", batch_id)
-    t = _write(t, f"{out}/tickets", batch_id)
-    ar = _write(ar, f"{out}/archive", batch_id)
-    rejected.write.mode("overwrite").parquet(f"{out}/rejected_reports/batch_id={batch_id}")
-    absorbed.write.mode("overwrite").parquet(f"{out}/absorbed_reports/batch_id={batch_id}")
-    pending = _write(faults.pending_faults(t), f"{out}/views/pending", batch_id)
-    groups = _write(faults.resolved_fault_groups(t, ar), f"{out}/views/resolved_groups", batch_id)
-    actions = _write(faults.meter_action_state(loads, t), f"{out}/views/actions", batch_id)
+    a, t, ar = cur["alerts"], cur["tickets"], cur["archive"]
+    kind = F.col("kind")
+    if "alert_read" in kinds:
+        a = _write(alerts.mark_alerts_read(a, changes.filter(kind == "alert_read").select("alert_id")),
+                   f"{out}/alerts", batch_id)
+    if "resolve" in kinds:
+        t = faults.resolve_faults(t, changes.filter(kind == "resolve")
+                                  .select("fault_id", F.col("ts").alias("resolved_at")))
+    if "acknowledge" in kinds:
+        t = faults.acknowledge_faults(t, changes.filter(kind == "acknowledge").select("fault_id"))
+    if "archive" in kinds:
+        ar = _write(faults.archive_meters(ar, changes.filter(kind == "archive")
+                                          .select("meter_id", F.col("ts").alias("archived_at"))),
+                    f"{out}/archive", batch_id)
+    if "submit" in kinds:
+        reports = changes.filter(kind == "submit").select(
+            F.col("event_id").alias("request_id"), "meter_id", "issue", "ts")
+        t, rejected, absorbed = faults.submit_faults(t, reports)
+        rejected.write.mode("overwrite").parquet(f"{out}/rejected_reports/batch_id={batch_id}")
+        absorbed.write.mode("overwrite").parquet(f"{out}/absorbed_reports/batch_id={batch_id}")
+    tickets_changed = bool(kinds & {"resolve", "acknowledge", "submit"})
+    if tickets_changed:
+        t = _write(t, f"{out}/tickets", batch_id)
+
+    def view(name: str, build, changed: bool) -> DataFrame:
+        prev = previous_version(spark, f"{out}/views/{name}", batch_id)
+        if changed or prev is None:
+            return _write(build(), f"{out}/views/{name}", batch_id)
+        return spark.read.parquet(prev)
+
+    pending = view("pending", lambda: faults.pending_faults(t), tickets_changed)
+    groups = view("resolved_groups", lambda: faults.resolved_fault_groups(t, ar),
+                  tickets_changed or "archive" in kinds)
+    actions = view("actions", lambda: faults.meter_action_state(loads, t), tickets_changed)
     counts = alerts.alert_counts(a)
     by_action = actions.agg(*[F.count_if(F.col("action") == x).alias(x.lower()) for x in ACTIONS])
     summary = (counts.crossJoin(pending.agg(F.count(F.lit(1)).alias("pending_tickets")))
