@@ -69,3 +69,35 @@ def test_retried_batch_replaces_its_own_output(spark):
     assert before == after
     assert spark.read.parquet(f"{work}/alerts").select("alert_id").distinct().count() == \
         spark.read.parquet(f"{work}/alerts").count()
+
+
+def test_live_views_follow_changes(spark):
+    import datetime as dt
+
+    from meterflow.schemas import ALERTS, FAULT_ARCHIVE, FAULT_TICKETS, METER_READINGS
+    from meterflow.streaming.live_views import CHANGES, live_views_refresh
+
+    t0 = dt.datetime(2026, 1, 5, 10, 0)
+    # Made-up tables and change events for the test.
+    alerts = spark.createDataFrame([(1, "m1", "Theft", None, None, None, None, None, False, None, None, t0),
+                                    (2, "m2", "Fault", None, None, None, None, None, False, None, None, t0)],
+                                   ALERTS)
+    tickets = spark.createDataFrame([(10, "m1", t0, "Pending", "NO_LOAD", None, None, None, None)],
+                                    FAULT_TICKETS)
+    archive = spark.createDataFrame([], FAULT_ARCHIVE)
+    readings = spark.createDataFrame([(1, "m1", t0, "Normal", "2", None, None),
+                                      (2, "m2", t0, "Normal", "0", None, None)], METER_READINGS)
+    work = tempfile.mkdtemp(prefix="run-")
+    batch1 = [(100, "alert_read", t0, 1, None, None, None)]
+    batch2 = [(101, "resolve", t0 + dt.timedelta(hours=1), None, 10, None, None),
+              (102, "submit", t0 + dt.timedelta(hours=2), None, None, " m2", "HIGH LOAD at night")]
+    for i, rows in enumerate([batch1, batch2]):
+        spark.createDataFrame(rows, CHANGES).coalesce(1).write.parquet(f"{work}/changes/{i}")
+    summary = {r.batch_id: r for r in live_views_refresh(
+        spark, f"{work}/changes/*", alerts, tickets, archive, readings, f"{work}/out").collect()}
+    assert (summary[0].unread_alerts, summary[0].pending_tickets, summary[0].processing) == (1, 1, 1)
+    assert (summary[1].unread_alerts, summary[1].pending_tickets, summary[1].resolved_groups) == (1, 1, 1)
+    assert (summary[1].processing, summary[1].resolved) == (1, 1)
+    final = spark.read.parquet(f"{work}/out/tickets/v=1")
+    assert {(r.fault_id, r.status, r.type) for r in final.collect()} == {
+        (10, "Resolved", "NO_LOAD"), (102, "Pending", "HIGH_LOAD")}
