@@ -39,18 +39,23 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
     names = spark.read.option("header", True).csv(path).columns
     _check_columns(names, path)
     return (spark.read.schema(_all_text(names)).option("header", True)
-            .option("enforceSchema", False).csv(path))
+            .option("enforceSchema", False).option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_wide_csv(df: DataFrame, path: str) -> None:
     """Write one row per series with a header and no index column.
 
-    Missing cells are written as empty fields and read back as nulls. Column
-    order is kept as given.
+    Missing cells are written as empty fields and read back as NULL; surrounding
+    spaces are kept. An empty text cell is written quoted, but Spark's CSV
+    reader returns it as NULL too; both are gaps in the export. Column order is
+    kept as given.
     """
     out = df.select([F.col(c).cast("string").alias(c) for c in df.columns])
+    # Text is written as is: no trimming, NULL as an empty field.
     (out.write.mode("errorifexists").option("header", True)
-        .option("nullValue", "").option("emptyValue", "\"\"").csv(path))
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(path))
 
 
 def quote(name: str) -> str:

@@ -321,3 +321,19 @@ def test_json_telemetry_documents(spark, tmp_path):
     assert (rows[1].meter_id, rows[1].status, rows[1].load_kw) == ("m1", "", Decimal("0.000"))
     assert (rows[2].status, rows[2].load_kw, rows[2].ts) == ("Theft", Decimal("2.500"),
                                                              dt.datetime(2026, 1, 5, 15, 8, 0, 500000))
+
+
+def test_wide_csv_roundtrip_and_missing_file(spark, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    from meterflow.sources.consumption import read_wide_csv, write_wide_csv
+    df = wide(spark, [("a", "Theft", "1.5", None, "", " 2 "), ("b", "0", None, None, None, None)])
+    write_wide_csv(df, str(tmp_path / "out"))
+    back = read_wide_csv(spark, str(tmp_path / "out"))
+    assert back.columns == df.columns
+    got = {r.cons_no: tuple(r) for r in back.collect()}
+    # An empty text cell comes back as NULL: both are gaps.
+    assert got["a"] == ("a", "Theft", "1.5", None, None, " 2 ")
+    assert got["b"] == ("b", "0", None, None, None, None)
+    with pytest.raises(AnalysisException):
+        read_wide_csv(spark, str(tmp_path / "nothing_here"))
