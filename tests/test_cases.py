@@ -337,3 +337,31 @@ def test_wide_csv_roundtrip_and_missing_file(spark, tmp_path):
     assert got["b"] == ("b", "0", None, None, None, None)
     with pytest.raises(AnalysisException):
         read_wide_csv(spark, str(tmp_path / "nothing_here"))
+
+
+def test_previous_read_carries_across_months(spark):
+    reads = _reads(spark, [
+        (1, "m", dt.datetime(2025, 12, 28), Decimal("100")), (2, "m", dt.datetime(2026, 1, 3), Decimal("110")),
+        (3, "m", dt.datetime(2026, 1, 29), Decimal("130")), (4, "m", dt.datetime(2026, 3, 28), Decimal("125")),
+        (5, "m", dt.datetime(2026, 3, 30), Decimal("140")), (6, "n", dt.datetime(2026, 3, 1), Decimal("5"))])
+    pairs = {r.read_id: (r.previous_register_kwh, r.previous_read_at) for r in billing.paired_reads(reads).collect()}
+    assert pairs[1] == (None, None) and pairs[6] == (None, None)
+    assert pairs[2] == (Decimal("100.0000"), dt.datetime(2025, 12, 28))
+    assert pairs[4] == (Decimal("130.0000"), dt.datetime(2026, 1, 29))
+    assert pairs[5][0] == Decimal("125.0000")
+    assert {r.read_id: r.reason for r in billing.rejected_bills(reads).collect()} == {4: "decreasing"}
+
+
+def test_running_energy_ignores_partitioning(spark):
+    from meterflow.plans import telemetry as plans_telemetry
+    from meterflow.sources.tables import read_table
+    from meterflow.sources.telemetry import distinct_readings, usable_readings
+    from tests.conftest import data_root
+    d = str(data_root() / "sf0.001")
+    state = read_table(spark, d, "meter_state")
+    raw = read_table(spark, d, "meter_readings")
+    shuffled = usable_readings(distinct_readings(raw.repartition(7), "reading_id", "meter_id", "ts",
+                                                 "current_load"))
+    a = sorted(plans_telemetry.accumulate_energy(spark, d).collect())
+    b = sorted(metering.accumulate_energy(shuffled, state).collect())
+    assert a == b
