@@ -118,8 +118,7 @@ FEATURE_SUMMARY_SQL = CONSUMER_CELLS + """
 SELECT feature, count(value) AS count,
        CAST(round(avg(CAST(value AS DECIMAL(38,12))), 2) AS DOUBLE) AS mean,
        round(stddev_samp(value), 2) AS std, round(min(value), 2) AS min,
-       round(quantile_cont(value, 0.25), 2) AS q25, round(quantile_cont(value, 0.5), 2) AS q50,
-       round(quantile_cont(value, 0.75), 2) AS q75, round(max(value), 2) AS max
+       {quartiles}, round(max(value), 2) AS max
 FROM long GROUP BY feature
 """
 
@@ -133,6 +132,10 @@ FEATURE_MEANS_BY_CLASS_SQL = FEATURE_MEANS_BY_CLASS_SQL.format(means=", ".join(
     for f in ("mean_kwh", "peak_kwh", "min_kwh", "std_kwh", "range_kwh", "zero_days",
               "missing_days")))
 
+FEATURE_SUMMARY_SQL = FEATURE_SUMMARY_SQL.replace("{quartiles}", ", ".join(
+    f"CAST(round(quantile_cont(CAST(value AS DECIMAL(38,12)), {p}), 2) AS DOUBLE) AS {n}"
+    for n, p in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75))))
+
 FEATURE_TABLE_SQL = CONSUMER_CELLS + """
 SELECT cons_no, flag, mean_kwh, peak_kwh, min_kwh, std_kwh, range_kwh, zero_days, missing_days
 FROM features
