@@ -185,3 +185,17 @@ def test_neighbours_with_many_copies(spark):
         order = sorted((math.dist(v, w), j) for j, w in pts.items() if j != i)[:3]
         assert [got[(i, k + 1)][0] for k in range(3)] == [j for _, j in order]
         assert [got[(i, k + 1)][1] for k in range(3)] == pytest.approx([d for d, _ in order])
+
+
+def test_approx_quartiles_are_cells_within_rank_tolerance(spark):
+    stats = consumption.consumption_stats_approx(spark, SF).first()
+    cells = np.sort(np.array([r.kwh for r in consumption.unpivot_readings(spark, SF)
+                              .filter("kwh is not null").select("kwh").collect()]))
+    n = len(cells)
+    assert stats.cells == n
+    assert stats.mean == pytest.approx(cells.mean()) and stats.std == pytest.approx(cells.std())
+    for value, p in ((stats.q25, 0.25), (stats.median, 0.5), (stats.q75, 0.75)):
+        assert value in set(cells.tolist())
+        lo, hi = np.searchsorted(cells, value, "left"), np.searchsorted(cells, value, "right") - 1
+        target = p * n
+        assert min(abs(lo - target), abs(hi - target)) <= 0.01 * n or lo <= target <= hi
