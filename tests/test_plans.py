@@ -34,3 +34,12 @@ def test_per_meter_running_sum_is_chunked(spark):
     p = plan(telemetry.accumulate_energy(spark, SF))
     # The per-reading window is partitioned by meter and time chunk, not by meter alone.
     assert "_chunk" in p
+
+
+def test_running_energy_shares_its_deduplication(spark):
+    df = telemetry.accumulate_energy(spark, SF)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # The readings are de-duplicated by one shuffle that both branches read.
+    assert "ReusedExchange" in final
+    assert final.count("FileScan parquet [reading_id") == 1
