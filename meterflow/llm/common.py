@@ -43,6 +43,15 @@ def words(text: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, GAP))
 
 
+def computed(df: DataFrame, **columns: Column) -> DataFrame:
+    """``df`` with more columns, each computed once per row.
+
+    The optimizer copies ordinary columns into whatever uses them, filters and lambdas
+    included; an expensive one would then run again for every use.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
 def range_of(key: Column, bounds: list[int]) -> Column:
     """How many of the ascending ``bounds`` are at most ``key``, by binary search."""
     if not bounds:
