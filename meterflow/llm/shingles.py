@@ -27,6 +27,14 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(rise), np.cumprod(fall)
 
 
+def running_hash(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``run`` and ``fall``: the hash of ``codes[a:b]`` is ``(run[b] - run[a]) * fall[a]``."""
+    rise, fall = _powers(max(CHUNK_BYTES, 1 << int(len(codes)).bit_length()))
+    run = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * rise[:len(codes)], out=run[1:])
+    return run, fall
+
+
 def _chunks(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
     first, total = 0, 0
     for i, n in enumerate(sizes):
@@ -50,7 +58,6 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     for first, last in _chunks(np.diff(bounds)):
         chunk = data[bounds[first]:bounds[last]]
         cuts = bounds[first:last + 1] - bounds[first]
-        rise, fall = _powers(max(CHUNK_BYTES, 1 << int(len(chunk)).bit_length()))
         # Text boundaries part words as spaces do.
         visible = np.append(~IS_SPACE[chunk], False)
         before = np.concatenate([[False], visible[:-1]])
@@ -59,8 +66,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         after = np.append(visible[1:], False)
         after[cuts[cuts > 0] - 1] = False
         ends = np.flatnonzero(visible & ~after) + 1
-        run = np.zeros(len(chunk) + 1, np.uint64)
-        np.cumsum(BYTE_CODES[chunk] * rise[:len(chunk)], out=run[1:])
+        run, fall = running_hash(BYTE_CODES[chunk])
         words = mix64((run[ends] - run[starts]) * fall[starts])
         shingles = np.zeros(max(0, len(words) - width + 1), np.uint64)
         for k in range(width):
