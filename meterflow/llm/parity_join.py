@@ -47,7 +47,8 @@ def sketch_keys(shingles: np.ndarray, parts: int, agreeing: int) -> np.ndarray:
     """
     part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
     starts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
-    sketch = np.bitwise_xor.reduceat(np.uint64(1) << (shingles & np.uint64(63)), starts)
+    # A part has 2**32 bits; the XOR of its set bits' codes stands for it, as bits flipped twice cancel.
+    sketch = np.bitwise_xor.reduceat(mix64(shingles & np.uint64(0xFFFFFFFF)), starts)
     name = lambda p: mix64(p.astype(np.uint64) + np.uint64(parts << 32))
     keys = mix64(sketch ^ name(part[starts]))
     empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part)
@@ -117,15 +118,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, star_rou
               .groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("t")).select("node", "t.*"))
     same = wanted["doc_id"].eqNullSafe(keyed["doc_id"]) & (wanted["text_key"] == keyed["text_key"])
     chosen = keyed.join(wanted, same).select("node", "text")
-    sets = materialize(_map_sets(chosen, width, ["node"], "shingles array<long>", lambda s: (s.view(np.int64),))
-                       .dropDuplicates(["node"]), "shingle_sets")
+    sets = materialize(_map_sets(chosen, width, ["node"], "shingles array<long>", lambda s: (s.view(np.int64),)),
+                       "shingle_sets")
 
     def verified(pairs: DataFrame) -> DataFrame:
         side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"of_{name}"))
         common = F.size(F.array_intersect("of_a", "of_b"))
         return (pairs.join(side("a"), "a").join(side("b"), "b")
                 .select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("total"))
-                .filter(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b"))
+                .filter(100 * F.col("common") >= percent * (F.col("total") - F.col("common")))
+                .select("a", "b").distinct())
 
     groups = shared.select("node", F.col("node").alias("group")).distinct()
     links = None
@@ -135,9 +137,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, star_rou
                       .withColumn("most", F.max("group").over(by_key)).filter(F.col("least") != F.col("most"))
                       .select("key", "node", "group"))
         if turn < star_rounds:
-            centre = F.min_by(F.struct("node", "group"), F.xxhash64(F.lit(turn), "node")).over(by_key)
-            pairs = open_parts.withColumn("c", centre).filter(F.col("c.group") != F.col("group")).select(
-                F.least("node", "c.node").alias("a"), F.greatest("node", "c.node").alias("b"))
+            # One partner for every text: the one that leads most of the parts that texts share.
+            rank = lambda node: F.xxhash64(F.lit(turn), node)
+            centre = F.min_by(F.struct("node", "group"), rank("node")).over(by_key)
+            pairs = (open_parts.withColumn("c", centre).filter(F.col("c.group") != F.col("group"))
+                     .groupBy(F.col("node").alias("b")).agg(F.min_by("c.node", rank("c.node")).alias("a")))
         else:
             other = open_parts.select("key", F.col("node").alias("b"), F.col("group").alias("b_group"))
             pairs = open_parts.join(other, "key").filter((F.col("node") < F.col("b")) & (
