@@ -58,6 +58,13 @@ def sketch_keys(shingles: np.ndarray, parts: int, agreeing: int) -> np.ndarray:
     return keys
 
 
+def small_sketch(shingles: np.ndarray, words: int = 16) -> np.ndarray:
+    """The parity of the shingles in each of ``64 * words`` bits."""
+    sketch = np.zeros(words, np.uint64)
+    np.bitwise_xor.at(sketch, shingles % np.uint64(words), np.uint64(1) << ((shingles >> np.uint64(20)) & np.uint64(63)))
+    return sketch.view(np.int64)
+
+
 def _map_sets(df: DataFrame, width: int, keep: list[str], schema: str, describe) -> DataFrame:
     """``keep`` columns and what ``describe`` makes of every text's shingle set."""
     ship_library(df.sparkSession)
@@ -118,7 +125,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, star_rou
               .groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("t")).select("node", "t.*"))
     same = wanted["doc_id"].eqNullSafe(keyed["doc_id"]) & (wanted["text_key"] == keyed["text_key"])
     chosen = keyed.join(wanted, same).select("node", "text")
-    sets = materialize(_map_sets(chosen, width, ["node"], "shingles array<long>", lambda s: (s.view(np.int64),)),
+    sets = materialize(_map_sets(chosen, width, ["node"], "shingles array<long>,sketch array<long>",
+                                 lambda s: (s.view(np.int64), small_sketch(s))),
                        "shingle_sets")
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -143,9 +151,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, star_rou
             pairs = (open_parts.withColumn("c", centre).filter(F.col("c.group") != F.col("group"))
                      .groupBy(F.col("node").alias("b")).agg(F.min_by("c.node", rank("c.node")).alias("a")))
         else:
-            other = open_parts.select("key", F.col("node").alias("b"), F.col("group").alias("b_group"))
-            pairs = open_parts.join(other, "key").filter((F.col("node") < F.col("b")) & (
-                F.col("group") != F.col("b_group"))).select(F.col("node").alias("a"), "b")
+            sketched = open_parts.join(sets.select("node", "sketch", F.size("shingles").alias("n")), "node")
+            other = sketched.select(*[F.col(c).alias(f"b_{c}") for c in sketched.columns])
+            bits = F.aggregate(F.zip_with("sketch", "b_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
+                               lambda total, n: total + n)
+            # Sketches differ in no more bits than the sets in shingles.
+            pairs = sketched.join(other, (F.col("key") == F.col("b_key")) & (F.col("node") < F.col("b_node")) & (
+                F.col("group") != F.col("b_group")) & (
+                (100 + percent) * bits <= (100 - percent) * (F.col("n") + F.col("b_n")))).select(
+                F.col("node").alias("a"), F.col("b_node").alias("b"))
         found = materialize(verified(pairs.distinct()), "verified_links")
         links = found if links is None else links.unionByName(found)
         groups = (shared.select("node").distinct().join(components(links), "node", "left")
