@@ -33,19 +33,25 @@ def parse_number(c: Column | str) -> Column:
 
 
 def load_value(c: Column | str, scale: int = 6) -> Column:
-    """A load in kW as an exact DECIMAL(24, scale): the parsed text, 0 when unusable.
+    """A load in kW as an exact DECIMAL(24, scale) for sums: the parsed text, 0 when unusable.
+
+    A number too large for the type is NULL, so sums skip it.
 
     Junk, comma decimals and nulls all count as 0, as the live views do.
     """
     t = F.trim(_col(c))
     dtype = f"decimal(24,{scale})"
-    exact = F.when(t.rlike(NUMBER_PATTERN), t.try_cast(dtype))
-    return F.coalesce(exact, F.lit(0).cast(dtype))
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(dtype)).otherwise(F.lit(0).cast(dtype))
+
+
+def load_number(c: Column | str) -> Column:
+    """A load in kW as a DOUBLE with all its digits, 0 when unusable."""
+    return F.coalesce(parse_number(c), F.lit(0.0))
 
 
 def load_kw(c: Column | str) -> Column:
-    """The load rounded half-up to 3 places, DECIMAL(12,3)."""
-    return F.round(load_value(c), 3).cast("decimal(12,3)")
+    """The load rounded half-up to 3 places, DECIMAL(12,3); NULL when it is too large for that."""
+    return F.round(load_value(c), 3).try_cast("decimal(12,3)")
 
 
 def theft_label(c: Column | str) -> Column:

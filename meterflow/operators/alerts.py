@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.formats import short_time_text
-from meterflow.functions.text import load_value, zone_prefix
+from meterflow.functions.text import load_number, zone_prefix
 from meterflow.operators.ranking import exact_ranks
 
 # Default message table keyed by exact meter status: (title, description).
@@ -52,9 +52,9 @@ def derive_meter_logs(readings: DataFrame, messages: DataFrame) -> DataFrame:
                          .select(F.col("title").alias("_nt"), F.col("description").alias("_nd")))
     status = F.coalesce(F.col("status"), F.lit(""))
     return (readings.withColumn("status", status)
-            .join(m, F.col("status") == F.col("_ms"), "left").crossJoin(normal)
+            .join(m, F.col("status") == F.col("_ms"), "left").join(normal, F.lit(True), "left")
             .select(F.col("reading_id").alias("log_id"), "meter_id",
-                    load_value("current_load").cast("double").alias("load_value"), "status",
+                    load_number("current_load").alias("load_value"), "status",
                     F.coalesce("_t", "_nt").alias("title"),
                     F.coalesce("_d", "_nd").alias("description"),
                     (F.col("status") == "Theft").alias("is_critical"), "ts"))
@@ -126,7 +126,7 @@ def meter_log_stats(logs: DataFrame, meter_state: DataFrame) -> DataFrame:
     """
     per = logs.groupBy("meter_id").agg(
         F.count(F.lit(1)).alias("events"),
-        F.sum(load_value("load_value")).alias("_load"),
+        F.sum(load_number("load_value")).alias("_load"),
         F.count_if(F.col("status") == "Theft").alias("theft_count"))
     meters = meter_state.select("meter_id").distinct()
     j = meters.join(per, "meter_id", "full")

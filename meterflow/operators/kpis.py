@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from meterflow.functions.rounding import round_half_away
-from meterflow.functions.text import load_value, zone_prefix
+from meterflow.functions.text import load_number, load_value, zone_prefix
 
 EXPECTED_LOAD_KW = 5
 LOSS_HOURS = 720
@@ -74,7 +74,7 @@ def map_points(readings: DataFrame) -> DataFrame:
         "reading_id", F.coalesce("meter_id", F.lit("Unknown")).alias("meter_id"), "lat", "lng",
         F.when(F.col("status") == "Theft", F.lit("Theft"))
         .when(F.col("status") == "Fault", F.lit("Fault")).otherwise(F.lit("Other")).alias("kind"),
-        load_value("current_load").cast("double").alias("load"))
+        load_number("current_load").alias("load"))
 
 
 def _by_zone(readings: DataFrame, zones: DataFrame) -> DataFrame:

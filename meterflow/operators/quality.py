@@ -27,7 +27,7 @@ def telemetry_validation(raw: DataFrame, zones: DataFrame) -> DataFrame:
               & F.col("lng").between(F.col("lng_min"), F.col("lng_max")))
     blank = F.col("meter_id").isNull() | (F.trim("meter_id") == "")
     counts = j.agg(
-        F.sum("_copies").alias("rows"),
+        F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows"),
         F.count(F.lit(1)).alias("readings"),
         F.count_if(blank).alias("null_meter"),
         F.count_if(F.col("ts").isNull()).alias("null_ts"),

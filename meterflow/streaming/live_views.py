@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterflow.functions.text import load_value
+from meterflow.functions.text import load_number
 from meterflow.operators import alerts, faults
 from meterflow.sources.telemetry import distinct_readings, usable_readings
 from meterflow.streaming.common import exists, previous_version, read_stream, run_available
@@ -36,7 +36,7 @@ SUMMARY = T.StructType([T.StructField("batch_id", T.LongType()),
 def meter_loads(readings: DataFrame) -> DataFrame:
     """``meter_id, load_kw``: each meter's latest load from telemetry (by ts, reading_id)."""
     r = usable_readings(distinct_readings(readings, "reading_id", "meter_id", "ts", "current_load"))
-    return r.groupBy("meter_id").agg(F.max_by(load_value("current_load").cast("double"),
+    return r.groupBy("meter_id").agg(F.max_by(load_number("current_load"),
                                               F.struct("ts", "reading_id")).alias("load_kw"))
 
 
