@@ -34,7 +34,7 @@ def feature_summary(features: DataFrame) -> DataFrame:
     # The narrow per-feature table is written once and read by both branches.
     long = materialize(_feature_values(features), "feature_summary/values")
     basic = long.groupBy("feature").agg(
-        F.count("value").alias("count"), exact_mean(F.col("value")).cast("double").alias("mean"),
+        F.count("value").alias("count"), exact_mean(F.col("value")).alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
         F.max("value").alias("max"))
     quarts = exact_quantiles(long, "value", {"q25": 0.25, "q50": 0.5, "q75": 0.75},
@@ -47,12 +47,17 @@ def feature_summary(features: DataFrame) -> DataFrame:
                     r("mean"), r("std"), r("min"), r("q25"), r("q50"), r("q75"), r("max")))
 
 
-def exact_mean(c: F.Column) -> F.Column:
-    """Mean as an exact decimal sum over the count, so that sum order cannot move a tie."""
-    return F.avg(c.cast("decimal(38,12)"))
+def exact_mean(c: F.Column, places: int = 12) -> F.Column:
+    """Mean to ``places`` decimals from an exact sum, so that sum order cannot move a tie.
+
+    Values too large for an exact sum make it a plain one.
+    """
+    exact = c.try_cast("decimal(30,12)")
+    return (F.when(F.count(exact) == F.count(c), F.round(F.avg(exact), places).cast("double"))
+            .otherwise(F.round(F.avg(c), places)))
 
 
 def feature_means_by_class(features: DataFrame) -> DataFrame:
     """Mean of each feature per label present, NULLs skipped, rounded half-up to 2 places."""
     return features.groupBy(LABEL).agg(*[
-        F.round(exact_mean(F.col(f)), 2).cast("double").alias(f) for f in FEATURES])
+        exact_mean(F.col(f), 2).alias(f) for f in FEATURES])

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterflow.operators import anomaly, features, profiling, readings
 from meterflow.schemas import CONSUMER_ID, LABEL
 from meterflow.session import table_path
-from meterflow.sources.consumption import distinct_consumers, read_consumption
+from meterflow.sources.consumption import day_columns, distinct_consumers, read_consumption
 
 
 def load_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,14 +41,21 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.class_distribution(profiling.consumer_labels(load_consumers(spark, data_dir)))
 
 
+def _every_day(spark: SparkSession, data_dir: str, profile: DataFrame) -> DataFrame:
+    """``profile`` with a row for every day column, also when there are no consumers."""
+    days = readings.day_names(day_columns(read_consumption(spark, table_path(data_dir, "daily_consumption"))))
+    names = spark.range(1).select(F.posexplode(days).alias("day_idx", "day"))
+    return names.join(profile.drop("day"), "day_idx", "left")
+
+
 def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean daily consumption across consumers per day, gaps skipped."""
-    return profiling.load_profile(unpivot_readings(spark, data_dir))
+    return _every_day(spark, data_dir, profiling.load_profile(unpivot_readings(spark, data_dir))).fillna(0, ["present"])
 
 
 def load_profile_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean daily consumption per day for normal and theft consumers side by side."""
-    return profiling.load_profile_by_class(unpivot_readings(spark, data_dir))
+    return _every_day(spark, data_dir, profiling.load_profile_by_class(unpivot_readings(spark, data_dir)))
 
 
 def missing_mask(spark: SparkSession, data_dir: str) -> DataFrame:

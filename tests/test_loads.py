@@ -5,8 +5,10 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from meterflow.operators import alerts, kpis, metering, smote
+from meterflow.operators import alerts, features, kpis, metering, smote
+from meterflow.plans import consumption
 from meterflow.plans.telemetry import typed_readings
 from meterflow.schemas import METER_READINGS, METER_STATE
 
@@ -44,3 +46,16 @@ def test_balancing_needs_two_minority_rows(spark):
     rows = spark.createDataFrame([("a", 0, [1.0]), ("b", 1, [2.0])], "cons_no string, flag int, features array<double>")
     with pytest.raises(ValueError):
         smote.smote_balance(rows)
+
+
+def test_profiles_have_every_day_without_consumers(spark, tmp_path):
+    spark.createDataFrame([], "cons_no string, flag string, d_1 string, d_2 string").write.parquet(
+        f"{tmp_path}/daily_consumption.parquet")
+    rows = consumption.load_profile(spark, str(tmp_path)).orderBy("day_idx").collect()
+    assert [tuple(r) for r in rows] == [(0, "d_1", 0, None), (1, "d_2", 0, None)]
+    assert consumption.load_profile_by_class(spark, str(tmp_path)).count() == 2
+
+
+def test_a_huge_cell_does_not_end_the_summary(spark):
+    rows = spark.createDataFrame([(0, 1e30), (0, 1.0)], "flag int, x double")
+    assert rows.agg(features.exact_mean(F.col("x"), 2)).first()[0] == pytest.approx(5e29)
