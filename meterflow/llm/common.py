@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 import tempfile
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
@@ -52,6 +53,20 @@ def computed(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
 
 
+def set_aside(docs: DataFrame, *columns: Column | str) -> tuple[DataFrame, Callable[..., DataFrame]]:
+    """``docs`` with its columns under neutral names, beside ``columns``, and a way back.
+
+    What is added later can't clash with a column of the input. The returned function takes
+    a DataFrame that still has the renamed columns, and replacements for some of them.
+    """
+    kept = [F.col(f"`{c}`").alias(f"aside_{i}") for i, c in enumerate(docs.columns)]
+
+    def restore(df: DataFrame, **replaced: Column) -> DataFrame:
+        return df.select(*[replaced.get(c, F.col(f"aside_{i}")).alias(c) for i, c in enumerate(docs.columns)])
+
+    return docs.select(*kept, *columns), restore
+
+
 def range_of(key: Column, bounds: list[int]) -> Column:
     """How many of the ascending ``bounds`` are at most ``key``, by binary search."""
     if not bounds:

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import heapq
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterflow.llm.common import GAP, WORD, documents
+from meterflow.llm.common import GAP, WORD, documents, set_aside
 from meterflow.session import materialize
 
 
@@ -111,9 +111,10 @@ def mix_records(records: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most
             .drop("source_no", "stretch", "before", "upto", "start", "order", "ends"))
 
 
-def _sized(docs: DataFrame, *more) -> DataFrame:
-    return docs.select("source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-                       F.xxhash64("doc_id", "text").alias("tie"), *more)
+def _measures() -> tuple[Column | str, ...]:
+    """What ``mix_records`` needs to know of a document."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return "source", size.alias("size"), F.xxhash64("doc_id", "text").alias("tie")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
@@ -122,16 +123,16 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     At most one copy per source is partial; it keeps the first words of its text with
     the gaps between them.
     """
-    mix = mix_records(_sized(docs, F.struct("*").alias("doc")))
-    lead = F.array_join(F.slice(F.regexp_extract_all("doc.text", F.lit(f"({WORD}{GAP[:-1]}*)"), F.lit(1)),
+    rows, restore = set_aside(docs, *_measures(), F.col("text").alias("whole"))
+    mix = mix_records(rows)
+    lead = F.array_join(F.slice(F.regexp_extract_all("whole", F.lit(f"({WORD}{GAP[:-1]}*)"), F.lit(1)),
                                 1, F.col("part").cast("int")), "")
     copies = F.sequence(F.lit(1), F.col("passes") + (F.col("part") > 0).cast("long"))
-    text = F.when(F.col("copy") <= F.col("passes"), F.col("doc.text")).otherwise(lead)
-    return (mix.filter(F.col("taken") > 0).select("doc", "passes", "part", F.explode(copies).alias("copy"))
-            .select(F.col("doc").withField("text", text).alias("doc")).select("doc.*"))
+    text = F.when(F.col("copy") <= F.col("passes"), F.col("whole")).otherwise(lead)
+    return restore(mix.filter(F.col("taken") > 0).withColumn("copy", F.explode(copies)), text=text)
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from every document, repeats counted."""
-    return mix_records(_sized(documents(spark, data_dir), "doc_id")).select(
+    return mix_records(documents(spark, data_dir).select("doc_id", *_measures())).select(
         "doc_id", "size", "source_size", "target", "taken", "shards")

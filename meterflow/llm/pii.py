@@ -15,7 +15,7 @@ from math import log, prod
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm.common import computed, documents
+from meterflow.llm.common import computed, documents, set_aside
 
 # Kinds in the order in which spans that start together are listed. The patterns are
 # possessive, so a long run of digits or letters is read once.
@@ -187,7 +187,8 @@ def redact(docs: DataFrame) -> DataFrame:
     Overlapping spans become one replacement under the first one's kind. All other columns
     stay as they are.
     """
-    found = detect(docs.select(F.struct("*").alias("doc"), "text"))
+    rows, restore = set_aside(docs, "text")
+    found = detect(rows)
     names = F.lit([f"[{k.upper()}]" for k in KINDS])
     clean = F.aggregate(
         "found", F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
@@ -196,7 +197,7 @@ def redact(docs: DataFrame) -> DataFrame:
                 F.substr("text", acc["at"] + 1, s["start"] - acc["at"]), F.get(names, s["kind"])))).alias("parts")),
         lambda acc: F.concat(F.array_join(acc["parts"], ""), F.substr("text", acc["at"] + 1)))
     text = F.when(F.size("found") > 0, clean).otherwise(F.col("text"))
-    return found.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
+    return restore(found, text=text)
 
 
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

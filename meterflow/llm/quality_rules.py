@@ -14,7 +14,7 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm.common import SPACES, computed, documents, words
+from meterflow.llm.common import SPACES, computed, documents, set_aside, words
 from meterflow.session import table_path
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -179,8 +179,8 @@ def verdict(rules: list[list[Literal]]) -> Column:
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that neither the base test nor a learned rule rejects, columns unchanged."""
     rules = fit_rules(docs, labels)
-    judged = describe(docs.select(F.struct("*").alias("doc"), "text")).filter(verdict(rules).isNull())
-    return judged.select("doc.*")
+    rows, restore = set_aside(docs, "text")
+    return restore(describe(rows).filter(verdict(rules).isNull()))
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
