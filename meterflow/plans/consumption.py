@@ -21,6 +21,11 @@ def unpivot_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.unpivot_readings(load_consumers(spark, data_dir))
 
 
+def numeric_zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export as numbers only, one row per consumer and day, every gap filled with zero."""
+    return unpivot_readings(spark, data_dir).fillna(0.0, ["kwh"])
+
+
 def junk_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells that hold text but no number, the cells cleaning turns into gaps."""
     return readings.junk_cells(load_consumers(spark, data_dir))
