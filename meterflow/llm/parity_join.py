@@ -3,8 +3,11 @@
 Every shingle flips one bit of a text's sketch, so two sketches differ in at most as many
 bits as the shingle sets differ in shingles. For texts of a size band, a similarity bounds
 that difference by some d; of a sketch cut into more than d parts, all but d then agree with
-that of every similar text. Texts that share a part are compared exactly, first with
-one text per part, later only across groups that are still apart.
+that of every similar text. Long texts have far more parts than it takes to find one that
+agrees: shingles fall into parts by hash, so ``FILED_PARTS`` of them miss a similar text with a
+chance below one in a billion, and only those are filed. Texts that share a part are
+compared exactly, first with one text per part, later only across groups that are still
+apart.
 """
 
 from __future__ import annotations
@@ -14,13 +17,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm.common import documents, mix64, ship_library
 from meterflow.llm.shingles import shingle_sets
 from meterflow.session import materialize
 
+# At the least similarity a part of two similar sets agrees, and isn't empty, with a chance of
+# 0.37 or more; that none of 48 does has a chance of 0.63 ** 48, or 2e-10.
+FILED_PARTS = 48
+
 
 def size_bands(n: int, percent: int) -> Iterator[tuple[int, int]]:
     """Numbers of parts, and how many of them must agree, under which a set of ``n`` shingles is filed.
@@ -44,15 +51,22 @@ def sketch_keys(shingles: np.ndarray, parts: int, agreeing: int) -> np.ndarray:
     """Hashes of the non-empty sketch parts; of every pair of empty ones, too, if there are many.
 
     Two sets that agree in at least ``agreeing`` parts, 2 or more, share at least one such key.
+    Of more than ``FILED_PARTS`` parts only so many are hashed.
     """
     part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+    if parts > FILED_PARTS:
+        # Shingles are in ascending order, and so are their parts.
+        filed = np.searchsorted(part, np.uint64(FILED_PARTS))
+        part, shingles = part[:filed], shingles[:filed]
+        if not filed:
+            return part
     starts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
     # A part has 2**32 bits; the XOR of its set bits' codes stands for it, as bits flipped twice cancel.
     sketch = np.bitwise_xor.reduceat(mix64(shingles & np.uint64(0xFFFFFFFF)), starts)
     name = lambda p: mix64(p.astype(np.uint64) + np.uint64(parts << 32))
     keys = mix64(sketch ^ name(part[starts]))
     empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part)
-    if len(empty) >= agreeing:
+    if parts <= FILED_PARTS and len(empty) >= agreeing:
         i, j = np.triu_indices(len(empty), 1)
         keys = np.append(keys, mix64(name(empty[i]) * np.uint64(3) + name(empty[j])))
     return keys
@@ -98,6 +112,16 @@ def components(links: DataFrame) -> DataFrame:
             return groups
 
 
+def _divided(parts: DataFrame, column: str, *more: Column) -> DataFrame:
+    """The rows of keys under which ``column`` has several values, beside ``more`` aggregates of their key.
+
+    A join rather than a window, as one key may hold a large share of the rows.
+    """
+    several = (parts.groupBy("key").agg(F.min(column).alias("least"), F.max(column).alias("most"), *more)
+               .filter(F.col("least") != F.col("most")).drop("least", "most"))
+    return parts.join(several, "key")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, star_rounds: int = 2) -> DataFrame:
     """``doc_id, text_key, n_shingles, component_id`` for every row of ``docs`` (``doc_id, text``).
 
@@ -118,9 +142,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, star_rou
     nodes = (marks.filter(F.size("keys") > 0).groupBy("set_key")
              .agg(F.first("keys").alias("keys"), F.min(F.struct("doc_id", "text_key")).alias("text")))
     filed = nodes.select(F.explode("keys").alias("key"), F.col("set_key").alias("node"))
-    by_key = Window.partitionBy("key")
-    shared = materialize(filed.withColumn("least", F.min("node").over(by_key)).withColumn("most", F.max("node").over(by_key))
-                         .filter(F.col("least") != F.col("most")).select("key", "node"), "shared_parts")
+    shared = materialize(_divided(filed, "node").select("key", "node"), "shared_parts")
     wanted = (shared.select("node").distinct().join(marks, F.col("node") == F.col("set_key"))
               .groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("t")).select("node", "t.*"))
     same = wanted["doc_id"].eqNullSafe(keyed["doc_id"]) & (wanted["text_key"] == keyed["text_key"])
@@ -141,17 +163,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, star_rou
     links = None
     for turn in range(star_rounds + 1):
         # Only parts whose texts are still in several groups can hold a link that matters.
-        open_parts = (shared.join(groups, "node").withColumn("least", F.min("group").over(by_key))
-                      .withColumn("most", F.max("group").over(by_key)).filter(F.col("least") != F.col("most"))
-                      .select("key", "node", "group"))
+        grouped = shared.join(groups, "node")
         if turn < star_rounds:
             # One partner for every text: the one that leads most of the parts that texts share.
             rank = lambda node: F.xxhash64(F.lit(turn), node)
-            centre = F.min_by(F.struct("node", "group"), rank("node")).over(by_key)
-            pairs = (open_parts.withColumn("c", centre).filter(F.col("c.group") != F.col("group"))
+            centre = F.min_by(F.struct("node", "group"), rank("node")).alias("c")
+            pairs = (_divided(grouped, "group", centre).filter(F.col("c.group") != F.col("group"))
                      .groupBy(F.col("node").alias("b")).agg(F.min_by("c.node", rank("c.node")).alias("a")))
         else:
-            sketched = open_parts.join(sets.select("node", "sketch", F.size("shingles").alias("n")), "node")
+            sketched = _divided(grouped, "group").select("key", "node", "group").join(sets.select("node", "sketch", F.size("shingles").alias("n")), "node")
             other = sketched.select(*[F.col(c).alias(f"b_{c}") for c in sketched.columns])
             bits = F.aggregate(F.zip_with("sketch", "b_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
                                lambda total, n: total + n)

@@ -112,6 +112,21 @@ def test_groups_follow_all_links(table):
     assert got == {i: (len(s), lowest[i]) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_sets_at_the_least_similarity_share_a_key(percent):
+    """Sizes on both sides of the limit on filed parts, the difference in one set or in both."""
+    draw = np.random.default_rng(3)
+
+    def keys(s):
+        return set(np.concatenate([parity_join.sketch_keys(np.sort(s), *p) for p in parity_join.size_bands(len(s), percent)]))
+
+    for n in (20, 90, 250, 1000, 6000) * 40:
+        whole = draw.integers(0, 1 << 64, n, np.uint64)
+        differing = (100 - percent) * n // 100
+        cut = int(draw.integers(0, differing + 1))
+        assert keys(whole[cut:]) & keys(whole[:n - differing + cut])
+
+
 def test_repeated_strings_are_cut(table):
     seen, want = set(), {}
     for r in sorted(table.collect(), key=lambda r: r.doc_id):
