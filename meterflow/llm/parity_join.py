@@ -152,12 +152,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, star_rou
                        "shingle_sets")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"of_{name}"))
+        # Written first, few pairs have a known size, and Spark sends them to the sets instead of shuffling those.
+        pairs = materialize(pairs, "candidate_pairs")
+        side = lambda name: pairs.join(sets.select(F.col("node").alias(name), F.col("shingles").alias(f"of_{name}")), name)
         common = F.size(F.array_intersect("of_a", "of_b"))
-        return (pairs.join(side("a"), "a").join(side("b"), "b")
+        return (side("a").join(side("b"), ["a", "b"])
                 .select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("total"))
                 .filter(100 * F.col("common") >= percent * (F.col("total") - F.col("common")))
-                .select("a", "b").distinct())
+                .select("a", "b"))
 
     groups = shared.select("node", F.col("node").alias("group")).distinct()
     links = None
@@ -202,10 +204,12 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
     """
     found = near_duplicates(docs.select("doc_id", "text"))
     spare = found.filter(F.col("n_shingles") > 0)
-    firsts = spare.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_key")).alias("kept")).select("kept.*")
-    keyed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"))
-    same = keyed["id"].eqNullSafe(firsts["doc_id"]) & (keyed["key"] == firsts["text_key"])
-    kept = keyed.join(firsts, same).dropDuplicates(["id", "key"])
+    # One hash of id and text, null ids included, so that the join and the removal of repeated rows share a shuffle.
+    key = lambda text_key: F.xxhash64(F.col("doc_id").isNull(), "doc_id", text_key)
+    firsts = (spare.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_key")).alias("kept")).select("kept.*")
+              .select(key("text_key").alias("key")).distinct())
+    keyed = docs.select(F.struct("*").alias("doc"), key(F.xxhash64("text")).alias("key"))
+    kept = keyed.join(firsts, "key").dropDuplicates(["key"])
     wordless = keyed.filter(~F.coalesce(F.col("doc.text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)))
     return kept.select("doc.*").unionByName(wordless.select("doc.*"))
 
