@@ -2,7 +2,8 @@
 
 Every 100-byte string is filed under an anchor, the smallest hash of the shorter strings
 inside it, so all its occurrences share an anchor. Only stretches whose anchor occurs
-twice are looked at further. Per group of anchors, their texts get a Burrows-Wheeler
+twice are looked at further. Equal stretches are told by a hash. Where an anchor has
+different stretches, their bytes are compared: per group of anchors, they get a Burrows-Wheeler
 order, on which intervals of rows with a common prefix are expanded breadth first by
 backward extension: common prefixes come out in order of length, and the expansion stops
 at the minimum length. What is still undivided then is a repeated string.
@@ -11,7 +12,8 @@ at the minimum length. What is still undivided then is a repeated string.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -25,36 +27,73 @@ from meterflow.session import materialize
 
 LENGTH = 100  # bytes of a string that may not repeat
 INNER = 40  # bytes of the strings that serve as anchors
-SLICE = 1 << 20  # bytes of a text handled at once
+SLICE = 1 << 19  # bytes of texts handled at once
 LONGEST_RUN = 256  # positions of a stretch
-BITMAP_BITS = 26  # the bitmap of repeated anchors has two to this power bits
+BITMAP_BITS = 26  # the bitmaps of repeated and of divided anchors have two to this power bits
 
 BYTE_CODES = np.random.default_rng(9).integers(1, 1 << 63, 256, np.uint64)
 
 
-def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, number of positions and anchor of each run of positions with one anchor."""
-    starts, runs, anchors = [], [], []
+class Stretches(NamedTuple):
+    """Runs of positions with one anchor, in several texts laid end to end."""
+
+    data: bytes
+    at: np.ndarray  # where in data
+    run: np.ndarray  # number of positions
+    anchor: np.ndarray
+    name: np.ndarray  # hash of the bytes
+    text: np.ndarray  # index of the text
+    start: np.ndarray  # where in that text
+
+    def may_repeat(self) -> np.ndarray:
+        """Which stretches may hold one string twice."""
+        return np.array([_may_repeat_itself(self.data, a, r) for a, r in zip(self.at.tolist(), self.run.tolist())], bool)
+
+
+def stretches(texts: Iterable[bytes]) -> Iterator[Stretches]:
+    """All stretches, from about ``SLICE`` bytes of texts at a time."""
+    parts, size = [], 0
+    for i, text in enumerate(texts):
+        for start in range(0, len(text) - LENGTH + 1, SLICE):
+            parts.append((i, start, text[start:start + SLICE + LENGTH - 1]))
+            size += len(parts[-1][2])
+            if size >= SLICE:
+                yield _stretches(parts)
+                parts, size = [], 0
+    if parts:
+        yield _stretches(parts)
+
+
+def _stretches(parts: list[tuple[int, int, bytes]]) -> Stretches:
+    text, start = (np.array([p[k] for p in parts]) for k in (0, 1))
+    ends = np.cumsum([len(p[2]) for p in parts])
+    begins = np.append(0, ends[:-1])
+    joined = b"".join(p[2] for p in parts)
+    data = np.frombuffer(joined, np.uint8)
     window = LENGTH - INNER + 1
-    for at in range(0, max(0, len(text) - LENGTH + 1), SLICE):
-        data = np.frombuffer(text, np.uint8)[at:at + SLICE + LENGTH - 1]
-        run, fall = running_hash(BYTE_CODES[data])
-        inner = mix64((run[INNER:] - run[:-INNER]) * fall[:len(data) - INNER + 1])
-        # The smallest of each window: a block's suffix joined with the next block's prefix.
-        blocks = np.pad(inner, (0, -len(inner) % window), constant_values=np.uint64(2**64 - 1)).reshape(-1, window)
-        upto = np.minimum.accumulate(blocks, axis=1).ravel()
-        since = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-        n = len(inner) - window + 1
-        least = np.minimum(since[:n], upto[window - 1:window - 1 + n])
-        new = np.flatnonzero(np.diff(least, prepend=~least[:1]))
-        length = np.diff(new, append=n)
-        parts = -(-length // LONGEST_RUN)
-        first = np.repeat(new, parts) + LONGEST_RUN * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
-        starts.append(first + at)
-        runs.append(np.minimum(LONGEST_RUN, np.repeat(new + length, parts) - first))
-        anchors.append(np.repeat(least[new], parts))
-    join = lambda parts, kind: np.concatenate(parts) if parts else np.zeros(0, kind)
-    return join(starts, np.int64), join(runs, np.int64), join(anchors, np.uint64)
+    run, fall = running_hash(BYTE_CODES[data])
+    inner = mix64((run[INNER:] - run[:-INNER]) * fall[:len(data) - INNER + 1])
+    # The smallest of each window: a block's suffix joined with the next block's prefix.
+    blocks = np.pad(inner, (0, -len(inner) % window), constant_values=np.uint64(2**64 - 1)).reshape(-1, window)
+    upto = np.minimum.accumulate(blocks, axis=1).ravel()
+    since = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    n = len(inner) - window + 1
+    least = np.minimum(since[:n], upto[window - 1:window - 1 + n])
+    # Stretches begin with their text, and end where a string would reach into the next one.
+    opens = np.diff(least, prepend=~least[:1]) != 0
+    opens[begins] = True
+    opens[ends[:-1] - LENGTH + 1] = True
+    new = np.flatnonzero(opens)
+    length = np.diff(new, append=n)
+    part = np.searchsorted(begins, new, "right") - 1
+    whole = new + LENGTH <= ends[part]
+    new, length, part = new[whole], length[whole], part[whole]
+    pieces = -(-length // LONGEST_RUN)
+    nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    at, part = np.repeat(new, pieces) + LONGEST_RUN * nth, np.repeat(part, pieces)
+    runs = np.minimum(LONGEST_RUN, np.repeat(new + length, pieces) - at)
+    names = mix64((run[at + runs + LENGTH - 1] - run[at]) * fall[at])
+    return Stretches(joined, at, runs, np.repeat(least[new], pieces), names, text[part], at - begins[part] + start[part])
 
 
 def _may_repeat_itself(text: bytes, start: int, run: int) -> bool:
@@ -152,53 +191,54 @@ def remove_repeats(docs: DataFrame, group_rows: int = 20_000) -> DataFrame:
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                starts, runs, found = stretches(text)
-                # An anchor counts twice where one stretch may hold the same string twice.
-                twice = [_may_repeat_itself(text, a, r) for a, r in zip(starts.tolist(), runs.tolist())]
-                both = np.append(found, found[np.array(twice, bool)])
-                yield pa.RecordBatch.from_arrays([pa.array(both.view(np.int64))], names=["anchor"])
+            for s in stretches(batch.column(0).to_pylist()):
+                # An anchor is divided, too, where one stretch may hold the same string twice.
+                own = s.may_repeat()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.append(s.anchor, s.anchor[own]).view(np.int64)),
+                     pa.array(np.append(s.name, ~s.name[own]).view(np.int64))], names=["anchor", "name"])
 
     shift = 64 - BITMAP_BITS
     bit = F.shiftrightunsigned("anchor", shift)
     one = F.expr("shiftleft(1L, cast(bit & 63 as int))")
-    words = (keyed.select("text").mapInArrow(anchors, "anchor long").groupBy("anchor").agg(F.count(F.lit(1)).alias("n"))
-             .filter("n > 1").select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word"))
-             .agg(F.bit_or(one).alias("bits")).toArrow())
-    bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.uint64)
-    bitmap[words.column("word").to_numpy()] = words.column("bits").to_numpy().view(np.uint64)
-    repeated = spark.sparkContext.broadcast(bitmap)
+    words = (keyed.select("text").mapInArrow(anchors, "anchor long, name long").groupBy("anchor")
+             .agg(F.count(F.lit(1)).alias("n"), F.min("name").alias("least"), F.max("name").alias("most"))
+             .filter("n > 1").select(bit.alias("bit"), (F.col("least") != F.col("most")).alias("divided"))
+             .groupBy(F.shiftright("bit", 6).alias("word"))
+             .agg(F.bit_or(one).alias("repeated"), F.bit_or(F.when(F.col("divided"), one).otherwise(0)).alias("divided"))
+             .toArrow())
+    bitmaps = np.zeros((2, 1 << (BITMAP_BITS - 6)), np.uint64)
+    for bitmap, name in zip(bitmaps, ("repeated", "divided")):
+        bitmap[words.column("word").to_numpy()] = words.column(name).to_numpy().view(np.uint64)
+    known = spark.sparkContext.broadcast(bitmaps)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, key, text in zip(*(batch.column(c) for c in ("doc_id", "text_key", "text"))):
-                text = text.as_py()
-                starts, runs, found = stretches(text)
-                at = found >> np.uint64(shift)
-                seen = (repeated.value[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
-                starts, runs = starts[seen], runs[seen]
-                n = len(starts)
-                cut = [text[a:a + r + LENGTH - 1] for a, r in zip(starts, runs)]
+            for s in stretches(batch.column("text").to_pylist()):
+                bits = s.anchor >> np.uint64(shift)
+                repeated, divided = (known.value[:, bits >> np.uint64(6)] >> (bits & np.uint64(63))) & np.uint64(1) == 1
+                cut = [s.data[a:a + r + LENGTH - 1] if d else None for a, r, d in zip(
+                    s.at[repeated].tolist(), s.run[repeated].tolist(), divided[repeated].tolist())]
+                text = pa.array(s.text[repeated])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(n, doc_id.as_py())), pa.array(np.full(n, key.as_py())), pa.array(starts),
-                     pa.array(runs), pa.array(found[seen].view(np.int64)), pa.array(cut, pa.binary()),
-                     pa.array([_may_repeat_itself(text, a, r) for a, r in zip(starts, runs)], pa.bool_())],
-                    names=["doc_id", "text_key", "start", "run", "anchor", "piece", "own"])
+                    [batch.column("doc_id").take(text), batch.column("text_key").take(text), pa.array(s.start[repeated]),
+                     pa.array(s.run[repeated]), pa.array(s.anchor[repeated].view(np.int64)),
+                     pa.array(s.name[repeated].view(np.int64)), pa.array(cut, pa.binary())],
+                    names=["doc_id", "text_key", "start", "run", "anchor", "name", "piece"])
 
-    found = materialize(keyed.mapInArrow(pieces, "doc_id long, text_key long, start long, run long, anchor long, piece binary, own boolean"),
-                        "repeat_pieces")
+    found = materialize(keyed.mapInArrow(
+        pieces, "doc_id long, text_key long, start long, run long, anchor long, name long, piece binary"), "repeat_pieces")
     place = F.struct("doc_id", "text_key", "start")
-    firsts = materialize(found.groupBy("anchor", F.sha2("piece", 256).alias("name")).agg(
-        F.min(place).alias("first"), F.first("run").alias("run"), F.first("piece").alias("piece"),
-        F.first("own").alias("own")), "first_pieces")
-    groups = max(1, firsts.count() // group_rows)
-    open_anchors = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max("own").alias("own"))
-    shared = firsts.drop("own").join(open_anchors.filter("n > 1 or own").select("anchor"), "anchor")
+    firsts = materialize(found.groupBy("anchor", "name").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")),
+                         "first_pieces")
+    # A divided anchor's stretches are compared once each, where they occur first.
+    shared = (found.filter(F.col("piece").isNotNull()).join(firsts.select("anchor", "name", "first"), ["anchor", "name"])
+              .filter(place == F.col("first")))
+    groups = max(1, found.filter(F.col("piece").isNotNull()).select("anchor", "name").distinct().count() // group_rows)
     partly = (shared.select("first.*", "run", "piece", F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("part"))
               .groupBy("part").applyInPandas(lambda frame: _later_strings(frame),
                                              "doc_id long, text_key long, start long, end long"))
-    wholly = (found.select("doc_id", "text_key", "start", "run", F.sha2("piece", 256).alias("name"))
-              .join(firsts.select("name", "first"), "name").filter(place != F.col("first"))
+    wholly = (found.drop("piece").join(firsts.filter("n > 1").drop("n"), ["anchor", "name"]).filter(place != F.col("first"))
               .select("doc_id", "text_key", "start", (F.col("start") + F.col("run") + LENGTH - 1).alias("end")))
     marks = (partly.unionByName(wholly).distinct().groupBy("doc_id", "text_key")
              .agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
