@@ -128,13 +128,14 @@ def repeat_groups(codes: np.ndarray, length: int) -> np.ndarray:
     low, high = np.minimum(follows[:-1], follows[1:]), np.maximum(follows[:-1], follows[1:])
     divided = np.append(True, codes[order[1:]] != codes[order[:-1]])
     joined = np.flatnonzero(~divided)
+    low, high = low[joined - 1], high[joined - 1]
     for _ in range(1, length):
         upto = np.cumsum(divided)
-        split = upto[high[joined - 1]] != upto[low[joined - 1]]
+        split = upto[high] != upto[low]
         if not split.any():
             break
         divided[joined[split]] = True
-        joined = joined[~split]
+        joined, low, high = joined[~split], low[~split], high[~split]
     group = np.empty(n, np.int64)
     group[order] = np.cumsum(divided)
     return group
@@ -177,7 +178,7 @@ def _cut(text: bytes, ranges: list) -> tuple[int, int, bytes]:
     return removed, spans, b"".join([*kept, text[at:]])
 
 
-def remove_repeats(docs: DataFrame, group_rows: int = 20_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, group_rows: int = 2_000) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` for every row of ``docs`` (``doc_id, text``).
 
     Removes each byte in a 100-byte string that starts earlier in the corpus, in order of
