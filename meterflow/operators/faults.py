@@ -87,6 +87,69 @@ def acknowledge_faults(tickets: DataFrame, fault_ids: DataFrame) -> DataFrame:
             .select(*TICKET_COLUMNS))
 
 
+def _opening_reports(free_after: F.Column, reports: F.Column) -> F.Column:
+    """Ids of the reports that open a ticket, from a meter's ``(ts, fault_id, resolved_ts)`` in order.
+
+    A report opens one only after the ticket before it was resolved; ``free_after`` is when
+    that holds for the stored tickets, and null means never.
+    """
+    start = F.struct(free_after.alias("free_after"), F.array().cast("array<bigint>").alias("opened"))
+    return F.aggregate(reports, start, lambda at, r: F.when(
+        r["ts"] > at["free_after"],
+        F.struct(r["resolved_ts"].alias("free_after"),
+                 F.array_append(at["opened"], r["fault_id"]).alias("opened"))).otherwise(at))["opened"]
+
+
+def replay_changes(tickets: DataFrame, requests: DataFrame, changes: DataFrame,
+                   resolver: str = RESOLVER) -> DataFrame:
+    """The tickets after all consumer reports and ticket changes, applied in order of time.
+
+    ``changes`` (``change_id, ts, kind, fault_id, request_id``) resolve or acknowledge a stored
+    ticket by ``fault_id`` or else the one that report ``request_id`` opened. At equal times
+    reports come first, then lower ids. The order of the rows has no influence. Meter ids are
+    expected trimmed, null when blank; reports without one open nothing.
+    """
+    reports = requests.filter(F.col("meter_id").isNotNull()).select(
+        F.col("request_id").alias("fault_id"), "meter_id", "ts", F.lit("Pending").alias("status"),
+        fault_type(F.col("issue")).alias("type"), F.col("issue").alias("description"),
+        F.lit(None).cast("timestamp_ntz").alias("resolved_at"),
+        F.lit(None).cast("string").alias("resolved_by"),
+        F.lit(None).cast("boolean").alias("consumer_ack"), F.lit(True).alias("_reported"))
+    every = tickets.select(*TICKET_COLUMNS, F.lit(False).alias("_reported")).unionByName(reports)
+    key = ["_reported", "fault_id"]
+    named = changes.filter(F.col("kind").isin("resolve", "acknowledge")).select(
+        F.col("fault_id").isNull().alias("_reported"), F.coalesce("fault_id", "request_id").alias("fault_id"),
+        "kind", F.struct("ts", "change_id").alias("_at"))
+    done = (named.join(every.select(*key, F.col("ts").alias("_since")), key)
+            .filter(~F.col("_reported") | (F.col("_at.ts") >= F.col("_since")))
+            .groupBy(*key).agg(F.min(F.when(F.col("kind") == "resolve", F.col("_at"))).alias("_resolve"),
+                               F.max(F.when(F.col("kind") == "acknowledge", F.col("_at"))).alias("_ack")))
+    every = every.join(done, key, "left")
+
+    pending, stored = F.col("status") == "Pending", ~F.col("_reported")
+    left = F.bool_or(stored & pending & F.col("_resolve").isNull())
+    last = F.max(F.when(stored & pending, F.col("_resolve.ts")))
+    report = F.struct("ts", "fault_id", F.col("_resolve.ts").alias("resolved_ts"))
+    per_meter = every.filter(F.col("meter_id").isNotNull()).groupBy("meter_id").agg(
+        F.when(~F.coalesce(left, F.lit(False)), F.coalesce(last, F.lit("0001-01-01").cast("timestamp_ntz")))
+        .alias("_free_after"),
+        F.sort_array(F.collect_list(F.when(F.col("_reported"), report))).alias("_reports"))
+    opened = per_meter.select(F.explode(_opening_reports(F.col("_free_after"), F.col("_reports")))
+                              .alias("fault_id"), F.lit(True).alias("_reported"))
+    kept = every.filter(stored).unionByName(every.join(opened, key, "left_semi"))
+
+    resolves = pending & F.col("_resolve").isNotNull()
+    acked = F.when(pending, F.col("_ack") > F.col("_resolve")).otherwise(
+        (F.col("status") == "Resolved") & F.col("_ack").isNotNull())
+    return kept.select(
+        "fault_id", "meter_id", "ts",
+        F.when(resolves, F.lit("Resolved")).otherwise(F.col("status")).alias("status"),
+        "type", "description",
+        F.when(resolves, F.col("_resolve.ts")).otherwise(F.col("resolved_at")).alias("resolved_at"),
+        F.when(resolves, F.lit(resolver)).otherwise(F.col("resolved_by")).alias("resolved_by"),
+        F.when(acked, F.lit(True)).otherwise(F.col("consumer_ack")).alias("consumer_ack"))
+
+
 def archive_meters(archive: DataFrame, requests: DataFrame) -> DataFrame:
     """Upsert one archive marker per listed meter at its latest listed time."""
     req = requests.groupBy("meter_id").agg(F.max("archived_at").alias("_at"),
