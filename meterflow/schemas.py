@@ -52,6 +52,9 @@ APP_USERS = _struct(("uid", S), ("role", S), ("meter_id", S), ("admin_id", S))
 REGISTER_READS = _struct(("read_id", L), ("meter_id", S), ("read_at", TS),
                          ("register_kwh", T.DecimalType(18, 4)))
 
+LIVE_CHANGES = _struct(("change_id", L), ("ts", TS), ("kind", S), ("alert_id", L),
+                       ("fault_id", L), ("request_id", L), ("meter_id", S))
+
 TABLES: dict[str, T.StructType] = {
     "meter_readings": METER_READINGS,
     "meter_zones": METER_ZONES,
@@ -64,6 +67,7 @@ TABLES: dict[str, T.StructType] = {
     "usage_history": USAGE_HISTORY,
     "app_users": APP_USERS,
     "register_reads": REGISTER_READS,
+    "live_changes": LIVE_CHANGES,
 }
 
 # Columns of the wide consumption export that are not days.

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterflow.plans import telemetry
@@ -74,11 +77,12 @@ def test_retried_batch_replaces_its_own_output(spark):
 def test_live_views_follow_changes(spark):
     import datetime as dt
 
-    from meterflow.schemas import ALERTS, FAULT_ARCHIVE, FAULT_TICKETS, METER_READINGS
-    from meterflow.streaming.live_views import CHANGES, live_views_refresh
+    from meterflow.schemas import ALERTS, FAULT_ARCHIVE, FAULT_REQUESTS, FAULT_TICKETS, LIVE_CHANGES, METER_READINGS
+    from meterflow.streaming.live_views import live_views_refresh
 
     t0 = dt.datetime(2026, 1, 5, 10, 0)
-    # Made-up tables and change events for the test.
+    hour = dt.timedelta(hours=1)
+    # Made-up tables, reports and changes for the test.
     alerts = spark.createDataFrame([(1, "m1", "Theft", None, None, None, None, None, False, None, None, t0),
                                     (2, "m2", "Fault", None, None, None, None, None, False, None, None, t0)],
                                    ALERTS)
@@ -86,18 +90,77 @@ def test_live_views_follow_changes(spark):
                                     FAULT_TICKETS)
     archive = spark.createDataFrame([], FAULT_ARCHIVE)
     readings = spark.createDataFrame([(1, "m1", t0, "Normal", "2", None, None),
-                                      (2, "m2", t0, "Normal", "0", None, None)], METER_READINGS)
+                                      (2, "m3", t0, "Normal", "0", None, None)], METER_READINGS)
+    reports = [(100, " m2", "HIGH LOAD at night", t0 + hour), (101, "m2", "NO LOAD", t0 + 3 * hour),
+               (102, "m1", "NO LOAD", t0 + hour)]
+    changes = [(1, t0, "read", 1, None, None, None), (2, t0 + hour, "resolve", None, 10, None, None),
+               (3, t0 + 2 * hour, "resolve", None, None, 100, None),
+               (4, t0 + hour, "acknowledge", None, None, 100, None), (1, t0, "read", 1, None, None, None)]
     work = tempfile.mkdtemp(prefix="run-")
-    batch1 = [(100, "alert_read", t0, 1, None, None, None)]
-    batch2 = [(101, "resolve", t0 + dt.timedelta(hours=1), None, 10, None, None),
-              (102, "submit", t0 + dt.timedelta(hours=2), None, None, " m2", "HIGH LOAD at night")]
-    for i, rows in enumerate([batch1, batch2]):
-        spark.createDataFrame(rows, CHANGES).coalesce(1).write.parquet(f"{work}/changes/{i}")
-    summary = {r.batch_id: r for r in live_views_refresh(
-        spark, f"{work}/changes/*", alerts, tickets, archive, readings, f"{work}/out").collect()}
-    assert (summary[0].unread_alerts, summary[0].pending_tickets, summary[0].processing) == (1, 1, 1)
-    assert (summary[1].unread_alerts, summary[1].pending_tickets, summary[1].resolved_groups) == (1, 1, 1)
-    assert (summary[1].processing, summary[1].resolved) == (1, 1)
-    final = spark.read.parquet(f"{work}/out/tickets/v=1")
-    assert {(r.fault_id, r.status, r.type) for r in final.collect()} == {
-        (10, "Resolved", "NO_LOAD"), (102, "Pending", "HIGH_LOAD")}
+    # All in one batch, and file by file with the latest changes first.
+    for name, parts in {"one": [changes], "many": [[c] for c in reversed(changes)]}.items():
+        spark.createDataFrame(reports, FAULT_REQUESTS).coalesce(1).write.parquet(f"{work}/{name}/reports")
+        for i, rows in enumerate(parts):
+            spark.createDataFrame(rows, LIVE_CHANGES).coalesce(1).write.parquet(f"{work}/{name}/changes/{i}")
+        board = live_views_refresh(spark, f"{work}/{name}/changes/*", f"{work}/{name}/reports", alerts, tickets,
+                                   archive, readings, f"{work}/{name}/out", 1000 if name == "one" else 1)
+        assert sorted(tuple(r) for r in board.collect()) == [
+            ("m1", 0, 0, 1, "RESOLVED"), ("m2", 1, 1, 1, "PROCESSING"), ("m3", 0, 0, 0, "NO_LOAD")]
+        last = max(int(p.name[2:]) for p in Path(f"{work}/{name}/out/tickets").glob("v=*"))
+        assert last == len(parts) - 1
+        final = spark.read.parquet(f"{work}/{name}/out/tickets/v={last}")
+        assert {(r.fault_id, r.status, r.type) for r in final.collect()} == {
+            (10, "Resolved", "NO_LOAD"), (100, "Resolved", "HIGH_LOAD"), (101, "Pending", "NO_LOAD")}
+
+
+def _board_by_hand(spark, folder):
+    """The board from applying every report and change one at a time."""
+    rows = lambda name: read_table(spark, folder, name).collect()
+    trim = lambda m: (m or "").strip(" ")
+    alerts = {r.alert_id: [trim(r.meter_id), r.is_read] for r in rows("alerts")}
+    tickets = {("stored", r.fault_id): [trim(r.meter_id), r.status, r.consumer_ack] for r in rows("fault_tickets")}
+    archived = {trim(r.meter_id) for r in rows("fault_archive") if r.archived}
+    events = [(r.ts, 0, r.request_id, r) for r in rows("fault_requests")]
+    events += [(r.ts, 1, r.change_id, r) for r in set(rows("live_changes"))]
+    for _, is_change, number, r in sorted(events, key=lambda e: e[:3]):
+        if not is_change:
+            meter = trim(r.meter_id)
+            if meter and not any(t[:2] == [meter, "Pending"] for t in tickets.values()):
+                tickets["reported", number] = [meter, "Pending", None]
+            continue
+        ticket = tickets.get(("reported", r.request_id) if r.fault_id is None else ("stored", r.fault_id))
+        if r.kind == "read" and r.alert_id in alerts:
+            alerts[r.alert_id][1] = True
+        elif r.kind == "resolve" and ticket and ticket[1] == "Pending":
+            ticket[1] = "Resolved"
+        elif r.kind == "acknowledge" and ticket and ticket[1] == "Resolved":
+            ticket[2] = True
+        elif r.kind == "archive":
+            archived.add(trim(r.meter_id))
+    latest = {}
+    for r in rows("meter_readings"):
+        if r.ts is not None:
+            latest[trim(r.meter_id)] = max(latest.get(trim(r.meter_id), (r.ts, -1, "")),
+                                           (r.ts, r.reading_id, (r.current_load or "").strip(" ")))
+    board = set()
+    for meter in ({a[0] for a in alerts.values()} | {t[0] for t in tickets.values()} | set(latest)) - {""}:
+        mine = [t for t in tickets.values() if t[0] == meter]
+        pending, resolved = (sum(t[1] == s for t in mine) for s in ("Pending", "Resolved"))
+        text = latest.get(meter, ("", 0, ""))[2]
+        load = float(text) if re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", text, re.ASCII) else 0
+        action = ("PROCESSING" if pending else "RESOLVED" if any(t[1] == "Resolved" and not t[2] for t in mine)
+                  else "NO_LOAD" if load == 0 else "HIGH_LOAD" if load > 5 else "REPORT")
+        board.add((meter, sum(a == [meter, False] for a in alerts.values()), pending,
+                   0 if meter in archived else resolved, action))
+    return board
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_live_views_equal_changes_applied_one_at_a_time(spark, name):
+    from meterflow.streaming.live_views import live_views_refresh_job
+
+    folder = data_root() / name
+    if not folder.is_dir():
+        pytest.skip("no such data set")
+    got = [tuple(r) for r in live_views_refresh_job(spark, str(folder)).collect()]
+    assert len(got) == len(set(got)) and set(got) == _board_by_hand(spark, str(folder))
