@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm.common import documents, mix64, ship_library
@@ -36,26 +36,45 @@ def presences(texts: list[str]) -> np.ndarray:
             gram = (gram[:len(codes) - k] << np.uint64(8)) | codes[k:]
             cells[mix64(gram + np.uint64(k)) % np.uint64(CELLS)] = 1
     norms = np.sqrt(rows.sum(axis=2, keepdims=True))
-    return (rows / np.maximum(norms, 1)).reshape(len(texts), -1)
+    return (rows / np.maximum(norms, 1)).reshape(len(texts), len(ORDERS) * CELLS)
 
 
 def fit_kernel(texts: list[str], langs: list[str], landmarks: int = 400,
                ridge: float = 1e-2) -> tuple[list[str], np.ndarray]:
-    """The languages in order and a weight for every n-gram and language."""
+    """The languages in order and a weight for every n-gram and language.
+
+    The first texts serve as landmarks. Every language weighs the same, however few its texts.
+    """
     names = sorted(set(langs))
     seen = presences(texts)
-    chosen = seen[:landmarks]
+    chosen = seen[:max(landmarks, len(names))]
     kernel, inner = seen @ chosen.T, chosen @ chosen.T
-    goal = np.array([[lang == name for name in names] for lang in langs], np.float32)
-    alpha = np.linalg.solve(kernel.T @ kernel + ridge * len(texts) * (inner + np.eye(len(inner)) * 1e-3), kernel.T @ goal)
+    goal = np.array([[lang == name for name in names] for lang in langs], np.float32).reshape(len(texts), len(names))
+    weighted = kernel.T * (goal @ (len(texts) / len(names) / goal.sum(axis=0)) if names else 1)
+    alpha = np.linalg.solve(weighted @ kernel + ridge * len(texts) * (inner + np.eye(len(inner)) * 1e-3), weighted @ goal)
     return names, (chosen.T @ alpha).astype(np.float32)
 
 
 def training_sample(docs: DataFrame, usable: Column, rows: int = 2000, most_chars: int = 20_000) -> tuple[list, list]:
-    """Texts and languages of at most ``rows`` labelled documents of at most ``most_chars`` characters, by a hash of the text."""
-    chosen = (docs.filter(usable & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-              .filter(F.length("text") <= most_chars).select("text", "lang")
-              .orderBy(F.xxhash64("text"), "text", "lang").limit(rows).collect())
+    """Texts and languages of at most ``rows`` labelled documents of at most ``most_chars`` characters.
+
+    Copies count once. Languages take turns, each in the order of a hash of its texts, so a
+    rare one is there with all it has and the first texts are of all languages.
+    """
+    labelled = (docs.filter(usable & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+                .filter(F.length("text") <= most_chars).select("text", "lang", F.xxhash64("text").alias("hash")))
+    sizes = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("hash")).collect())
+    if not sizes:
+        return [], []
+    turns = next((q for q in range(1, rows) if sum(min(n, q) for n in sizes.values()) >= rows), rows)
+    # Hashes are spread evenly: below this bound lie about twice the texts that a language needs.
+    bounds = docs.sparkSession.createDataFrame(
+        [(lang, int(min(1, (2 * turns + 40) / max(n, 1)) * (2**64 - 2**12)) - 2**63) for lang, n in sizes.items()],
+        "lang string, bound long")
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "text"))
+    chosen = (labelled.join(F.broadcast(bounds), "lang").filter(F.col("hash") <= F.col("bound"))
+              .select("text", "lang", "hash").distinct().withColumn("turn", turn)
+              .orderBy("turn", "lang").limit(rows).collect())
     return [r.text for r in chosen], [r.lang for r in chosen]
 
 

@@ -176,6 +176,21 @@ def test_language_is_told_from_held_out_texts():
     assert [names[g] for g in got] == [str(i % 2) for i in range(100)]
 
 
+def test_rare_languages_are_learned_and_copies_count_once(spark):
+    rng = random.Random(5)
+    # Invented languages: one with many texts and one text copied 300 times, one with three texts.
+    speak = lambda sounds: " ".join("".join(rng.choices(sounds, k=3)) for _ in range(40))
+    common, rare = ["ka", "to", "mi"], ["sch", "ung", "ei"]
+    rows = [(speak(common), "common") for _ in range(400)] + [(speak(common), "common")] * 300
+    rows += [(speak(rare), "rare") for _ in range(3)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    texts, langs = language.training_sample(docs, F.lit(True), rows=200)
+    assert len(texts) == len(set(texts)) == 200 and langs.count("rare") == 3 and "rare" in langs[:2]
+    names, weights = language.fit_kernel(texts, langs, landmarks=30)
+    got = (language.presences([speak(rare) for _ in range(20)]) @ weights).argmax(axis=1)
+    assert {names[g] for g in got} == {"rare"}
+
+
 @pytest.mark.parametrize("query", [
     sharding.shard_documents, mixing.mix_documents, bpe.encode_corpus, token_scan.count_corpus_tokens,
     parity_join.join_near_duplicates, repeats.remove_corpus_repeats, pii.find_personal_data,
