@@ -1,8 +1,8 @@
 """Document fingerprints from closed syncmers.
 
-A syncmer is a run of words whose smallest inner word pair, by hash, lies at one of its
-ends. Whether a run is chosen depends on its own words alone, so an edit elsewhere never
-moves the anchors, and the anchors of two texts match wherever the texts do.
+A syncmer is a run of short units, about a syllable each, whose smallest inner pair of units,
+by hash, lies at one of its ends. Whether a run is chosen depends on its own units alone, so an
+edit elsewhere never moves the anchors, and the anchors of two texts match wherever the texts do.
 """
 
 from __future__ import annotations
@@ -12,28 +12,30 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterflow.llm.common import computed, documents, range_of, words
+from meterflow.llm.common import computed, documents, range_of
 
-# Words in an anchor; it holds one word pair less.
-ANCHOR_WORDS = 8
+# Units in an anchor; it holds one pair of units less.
+ANCHOR_UNITS = 8
+# A unit ends after a vowel, a digit, a sign or any letter beyond a to z, before white space, and
+# after eight consonants. So its ends depend on the text beside them, with or without spaces.
+CONSONANTS = "b-df-hj-np-tv-zB-DF-HJ-NP-TV-Z"
+UNIT = rf"[{CONSONANTS}]{{0,7}}+[^{CONSONANTS}\x20\x09-\x0D]|[{CONSONANTS}]{{1,8}}"
 
 
 def with_anchors(docs: DataFrame, text: str, anchors: str) -> DataFrame:
     """``docs`` with the hashes of the text's syncmers, in text order, as an array column.
 
-    A text without any, such as one with fewer than eight words, has one anchor: the hash
-    of the whole text. Null counts as empty.
+    Both ends of a text are padded with the smallest pairs, so its first and last two units
+    are always in an anchor and even an empty text has one. Null counts as empty.
     """
-    whole = F.coalesce(text, F.lit(""))
-    seen = computed(docs, _words=words(F.col(text)))
-    n = F.size("_words")
-    pairs = F.transform(F.sequence(F.lit(0), F.greatest(n - 2, F.lit(0))),
-                        lambda i: F.xxhash64(F.get("_words", i), F.get("_words", i + 1)))
-    seen = computed(seen, _pairs=pairs)
-    last = ANCHOR_WORDS - 2
+    seen = computed(docs, _units=F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(UNIT), F.lit(0)))
+    last = ANCHOR_UNITS - 2
+    padding = F.array_repeat(F.lit(-2**63), last - 1)
+    unit = lambda i: F.get("_units", i)
+    pairs = F.transform(F.sequence(F.lit(-1), F.size("_units") - 1), lambda i: F.xxhash64(unit(i), unit(i + 1)))
+    seen = computed(seen, _pairs=F.concat(padding, pairs, padding))
     pair = lambda i: F.get("_pairs", i)
-    ends = F.transform(F.sequence(F.lit(0), F.greatest(n - ANCHOR_WORDS, F.lit(0))),
-                       lambda i: F.least(pair(i), pair(i + last)))
+    ends = F.transform(F.sequence(F.lit(0), F.size("_pairs") - last - 1), lambda i: F.least(pair(i), pair(i + last)))
 
     def anchor(end: Column, i: Column) -> Column:
         smallest = pair(i + 1) >= end
@@ -42,10 +44,7 @@ def with_anchors(docs: DataFrame, text: str, anchors: str) -> DataFrame:
         return F.when(smallest, F.xxhash64(*[pair(i + k) for k in range(0, last + 1, 2)]))
 
     seen = computed(seen, _ends=ends)
-    seen = computed(seen, _chosen=F.when(n >= ANCHOR_WORDS, F.array_compact(F.transform("_ends", anchor)))
-                    .otherwise(F.array().cast("array<long>")))
-    found = F.when(F.size("_chosen") > 0, F.col("_chosen")).otherwise(F.array(F.xxhash64(whole)))
-    return computed(seen, **{anchors: found}).drop("_words", "_pairs", "_ends", "_chosen")
+    return computed(seen, **{anchors: F.array_compact(F.transform("_ends", anchor))}).drop("_units", "_pairs", "_ends")
 
 
 def likeness(a: str, b: str) -> Column:

@@ -191,6 +191,16 @@ def test_rare_languages_are_learned_and_copies_count_once(spark):
     assert {names[g] for g in got} == {"rare"}
 
 
+def test_short_near_copies_share_anchors(spark):
+    pairs = [("the red fox ran home", "the red fox ran away"), ("good morning to you", "good evening to you"),
+             ("今天天气很好我们去公园散步吧", "今天天气很好我们去学校上课吧"), ("a" * 40, "a" * 20 + "z" * 20)]
+    far = [("the red fox ran home", "good morning to you"), ("", "good morning to you"), ("one", "two")]
+    rows = syncmers.with_anchors(syncmers.with_anchors(
+        spark.createDataFrame(pairs + far, "a string, b string"), "a", "x"), "b", "y").select(
+        syncmers.likeness("x", "y")).collect()
+    assert all(r[0] > 0 for r in rows[:len(pairs)]) and all(r[0] == 0 for r in rows[len(pairs):])
+
+
 @pytest.mark.parametrize("query", [
     sharding.shard_documents, mixing.mix_documents, bpe.encode_corpus, token_scan.count_corpus_tokens,
     parity_join.join_near_duplicates, repeats.remove_corpus_repeats, pii.find_personal_data,
