@@ -199,3 +199,10 @@ def test_approx_quartiles_are_cells_within_rank_tolerance(spark):
         lo, hi = np.searchsorted(cells, value, "left"), np.searchsorted(cells, value, "right") - 1
         target = p * n
         assert min(abs(lo - target), abs(hi - target)) <= 0.01 * n or lo <= target <= hi
+
+
+def test_theft_copies_can_be_relabelled(consumers):
+    kept, marked = ({(r.cons_no, r.theft_type, r.flag) for r in augment.variant_series(consumers, relabel=x)
+                     .select("cons_no", "theft_type", "flag").collect()} for x in (False, True))
+    assert any(flag == 0 and kind != "Normal" for _, kind, flag in kept)
+    assert marked == {(c, kind, flag if kind == "Normal" else 1) for c, kind, flag in kept}
