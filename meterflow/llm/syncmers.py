@@ -76,7 +76,8 @@ def with_next(docs: DataFrame, prepare: Callable[[DataFrame], DataFrame], rows_p
                                     zip(firsts, firsts[1:] + firsts[:1])], "host int, id long, tie long")
     visiting = (keyed.join(F.broadcast(guests), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("_tie") == F.col("tie")))
                 .withColumn("_range", F.col("host")).drop("host", "id", "tie").withColumn("_guest", F.lit(True)))
-    rows = prepare(keyed.withColumn("_guest", F.lit(False)).unionByName(visiting))
+    # Dealt out first, so that only the input's columns travel.
+    rows = prepare(keyed.withColumn("_guest", F.lit(False)).unionByName(visiting).repartition("_range"))
     row = F.struct(*[c for c in rows.columns if c not in ("_tie", "_range", "_guest")])
     order = Window.partitionBy("_range").orderBy("_guest", F.desc_nulls_last("doc_id"), F.desc("_tie"))
     return (rows.withColumn("next", F.lead(row).over(order)).filter(~F.col("_guest"))
