@@ -32,16 +32,15 @@ def parse_number(c: Column | str) -> Column:
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
-def load_value(c: Column | str, scale: int = 6) -> Column:
-    """A load in kW as an exact DECIMAL(24, scale) for sums: the parsed text, 0 when unusable.
+def load_value(c: Column | str) -> Column:
+    """A load in kW as an exact DECIMAL(34,18) for sums: the parsed text, 0 when unusable.
 
-    A number too large for the type is NULL, so sums skip it.
-
-    Junk, comma decimals and nulls all count as 0, as the live views do.
+    Junk, comma decimals and nulls all count as 0, as the live views do. A number too large
+    for the type is NULL, so sums skip it. Round once, at the end: rounding a rounded load
+    can end on the wrong side of a half.
     """
     t = F.trim(_col(c))
-    dtype = f"decimal(24,{scale})"
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(dtype)).otherwise(F.lit(0).cast(dtype))
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(34,18)")).otherwise(F.lit(0).cast("decimal(34,18)"))
 
 
 def load_number(c: Column | str) -> Column:

@@ -266,6 +266,32 @@ def theft_augmentation_job(spark: SparkSession, data_dir: str, out_dir: str | No
         CONSUMER_ID, VARIANT, "day_idx", "day", LABEL, "kwh")
 
 
+def theft_variant_detection_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train the forest on theft copies, too, and report how much of each theft variant it catches.
+
+    A fifth of the consumers are held out, each with all its copies, so that no copy of a
+    series helps to recognise another. Writes the augmented ``training_set`` (``theft_type``, the label
+    that copies get, and ``split``), the ``model`` with its scaler, and returns ``theft_type, flag, rows,
+    flagged, rate`` for the rows held out.
+    """
+    out = out_dir or run_dir(spark, "theft_variant_detection")
+    consumers = materialize(load_consumers(spark, data_dir), "variant_detection/consumers")
+    sides = split.stratified_split(consumers.select(CONSUMER_ID, readings.theft_label(LABEL).alias(LABEL)))
+    (augment.variant_series(consumers, relabel=True).join(sides.select(CONSUMER_ID, "split"), CONSUMER_ID)
+     .write.mode("errorifexists").parquet(f"{out}/training_set"))
+    rows = spark.read.parquet(f"{out}/training_set")
+    # Copies are rows of their own from here on, so each gets its own number.
+    row_id = F.concat_ws("/", CONSUMER_ID, VARIANT)
+    vectors = rows.select(row_id.alias(CONSUMER_ID), LABEL, VARIANT, "split",
+                          F.transform("kwh", lambda x: F.coalesce(x, F.lit(0.0))).alias("features"))
+    train, held_out, scaler = prepare_training(vectors.drop("split"), vectors)
+    forest = model.fit_forest(train)
+    model.save_model(f"{out}/model", forest, scaler, day_columns(consumers), spark)
+    return (model.predict(forest, held_out).groupBy(VARIANT, LABEL)
+            .agg(F.count("*").alias("rows"), F.sum("prediction").alias("flagged"))
+            .withColumn("rate", 100 * F.col("flagged") / F.col("rows")))
+
+
 def wide_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the cleaned series as a headed wide CSV, read it back and return it.
 
@@ -279,5 +305,5 @@ def wide_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = Non
                               readings.day_values(days).alias("features"))
     write_wide_csv(series.selectExpr(CONSUMER_ID, LABEL, *_vector_columns(days)), f"{out}/series_csv")
     back = read_wide_csv(spark, f"{out}/series_csv")
-    cols = ", ".join(f"CAST({quote(d)} AS DOUBLE) AS {quote(d)}" for d in days)
-    return back.selectExpr(CONSUMER_ID, f"CAST({LABEL} AS INT) AS {LABEL}", *cols.split(", "))
+    cols = [f"CAST({quote(d)} AS DOUBLE) AS {quote(d)}" for d in days]
+    return back.selectExpr(CONSUMER_ID, f"CAST({LABEL} AS INT) AS {LABEL}", *cols)

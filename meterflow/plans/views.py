@@ -15,7 +15,7 @@ def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unread_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unread alerts newest first."""
-    return alerts.alert_feed(read_table(spark, data_dir, "alerts"), unread_only=True)
+    return alerts.alert_feed(read_table(spark, data_dir, "alerts"), unread_only=True).drop("is_read")
 
 
 def alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,13 +10,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
+ABSENT = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")  # no such folder, or one without data
+
+
+def read_present(spark: SparkSession, path: str, **options: str) -> DataFrame | None:
+    """The Parquet table at ``path``; None where there is none. One that can't be read is an error."""
     try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+        return spark.read.options(**options).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ABSENT:
+            return None
+        raise
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a Parquet table."""
+    return read_present(spark, path) is not None
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -97,13 +106,9 @@ def new_readings(batch: DataFrame, batch_id: int, seen_root: str) -> DataFrame:
     names = sorted(NULL_PARTITION if d is None else d.isoformat() for d in dates)
     fresh = rows
     if names:
-        pattern = f"{seen_root}/event_date={{{','.join(names)}}}"
-        try:
-            seen = (spark.read.option("basePath", seen_root).parquet(pattern)
-                    .filter(F.col("batch_id") < batch_id).select("reading_id"))
-            fresh = rows.join(seen, "reading_id", "left_anti")
-        except AnalysisException:
-            fresh = rows
+        seen = read_present(spark, f"{seen_root}/event_date={{{','.join(names)}}}", basePath=seen_root)
+        if seen is not None:
+            fresh = rows.join(seen.filter(F.col("batch_id") < batch_id).select("reading_id"), "reading_id", "left_anti")
     fresh = fresh.persist()
     (fresh.select("reading_id", "event_date", F.lit(batch_id).alias("batch_id"))
      .write.option("partitionOverwriteMode", "dynamic").mode("overwrite")

@@ -71,12 +71,12 @@ def _grid_partial(readings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total"), F.count_if(F.col("status") == "Normal").alias("normal"),
         F.count_if(theft).alias("theft"), F.count_if(F.col("status") == "Fault").alias("fault"),
         F.coalesce(F.sum(F.when(theft, load_value("current_load"))),
-                   F.lit(0).cast("decimal(34,6)")).cast("decimal(34,6)").alias("theft_load"))
+                   F.lit(0).cast("decimal(38,18)")).cast("decimal(38,18)").alias("theft_load"))
 
 
 def _add_grid(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.unionByName(b).agg(*[F.sum(c).alias(c) for c in ("total", "normal", "theft", "fault")],
-                                F.sum("theft_load").cast("decimal(34,6)").alias("theft_load"))
+                                F.sum("theft_load").cast("decimal(38,18)").alias("theft_load"))
 
 
 def grid_kpi_batch(batch: DataFrame, batch_id: int, out: str) -> None:

@@ -292,7 +292,7 @@ def test_zone_counts_keep_empty_zones(spark):
 def test_load_value_is_exact(spark):
     df = spark.createDataFrame([("0.18",), (" 12,5",), (None,), ("1e1",)], "v string")
     assert [r[0] for r in df.select(load_value("v")).collect()] == [
-        Decimal("0.180000"), Decimal("0E-6"), Decimal("0E-6"), Decimal("10.000000")]
+        Decimal("0.18"), Decimal(0), Decimal(0), Decimal(10)]
 
 
 def test_unpivot_keeps_every_cell(spark):

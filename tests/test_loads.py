@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +38,21 @@ def test_large_loads_leave_the_row(spark, readings):
     assert len(energy) == len(LOADS)
 
 
+@pytest.mark.parametrize("load, typed, delta, total", [
+    ("1.2344996", "1.234", "0.0024", "1.234"), ("0.0257143", "0.026", "0.0001", "0.026"), ("0.0004996", "0.000", "0.0000", "0.000")])
+def test_loads_are_rounded_once(spark, load, typed, delta, total):
+    """Loads just under or over a half of the last place that counts."""
+    one = spark.createDataFrame([(1, "MTR-NRV-1", datetime(2026, 1, 1, 1), "Theft", load, 1.0, 2.0)], METER_READINGS)
+    assert typed_readings(one).first().load_kw == Decimal(typed)
+    assert metering.accumulate_energy(one, spark.createDataFrame([], METER_STATE)).first().delta == Decimal(delta)
+    assert metering.load_by_time_band(one).filter("band = 'night'").first().load_sum == Decimal(total)
+
+
+def test_losses_come_from_unrounded_loads(spark):
+    one = spark.createDataFrame([(1, "MTR-NRV-1", datetime(2026, 1, 1), "Theft", "4.9993055", 1.0, 2.0)], METER_READINGS)
+    assert kpis.grid_kpis(one).first().loss == 1
+
+
 def test_logs_survive_a_message_table_without_the_normal_text(spark, readings):
     messages = alerts.message_table(spark).filter("status <> 'Normal'")
     assert alerts.derive_meter_logs(readings, messages).count() == len(LOADS)
