@@ -9,9 +9,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_recorders: list[list[str]] = []
+
 
 def build_session(app_name: str = "meterflow", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
@@ -76,4 +80,24 @@ def materialize(df, job: str):
     spark = df.sparkSession
     path = run_dir(spark, job)
     df.write.mode("errorifexists").parquet(path)
+    for made in _recorders:
+        made.append(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def recorded_tables(made: list[str]) -> Iterator[None]:
+    """Note in ``made`` the tables that :func:`materialize` writes inside the block."""
+    _recorders.append(made)
+    try:
+        yield
+    finally:
+        _recorders.pop()
+
+
+def remove_recorded(spark: SparkSession, made: list[str]) -> None:
+    """Remove the tables noted in ``made``, once nothing that is still to be computed reads them."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    while made:
+        path = hadoop.Path(made.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
