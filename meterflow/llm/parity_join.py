@@ -27,6 +27,9 @@ from meterflow.session import materialize
 # At the least similarity a part of two similar sets agrees, and isn't empty, with a chance of
 # 0.37 or more; that none of 48 does has a chance of 0.63 ** 48, or 2e-10.
 FILED_PARTS = 48
+SKETCH_WORDS = 16
+# Rounds of leading texts go on while each finds a link for at least one in so many texts.
+MERGING_SHARE = 50
 
 
 def size_bands(n: int, percent: int) -> Iterator[tuple[int, int]]:
@@ -47,16 +50,16 @@ def size_bands(n: int, percent: int) -> Iterator[tuple[int, int]]:
         low = high
 
 
-def sketch_keys(shingles: np.ndarray, parts: int, agreeing: int) -> np.ndarray:
+def sketch_keys(shingles: np.ndarray, parts: int, agreeing: int, filed_parts: int = FILED_PARTS) -> np.ndarray:
     """Hashes of the non-empty sketch parts; of every pair of empty ones, too, if there are many.
 
     Two sets that agree in at least ``agreeing`` parts, 2 or more, share at least one such key.
-    Of more than ``FILED_PARTS`` parts only so many are hashed.
+    Of more than ``filed_parts`` parts only so many are hashed.
     """
     part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-    if parts > FILED_PARTS:
+    if parts > filed_parts:
         # Shingles are in ascending order, and so are their parts.
-        filed = np.searchsorted(part, np.uint64(FILED_PARTS))
+        filed = np.searchsorted(part, np.uint64(filed_parts))
         part, shingles = part[:filed], shingles[:filed]
         if not filed:
             return part
@@ -66,13 +69,13 @@ def sketch_keys(shingles: np.ndarray, parts: int, agreeing: int) -> np.ndarray:
     name = lambda p: mix64(p.astype(np.uint64) + np.uint64(parts << 32))
     keys = mix64(sketch ^ name(part[starts]))
     empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part)
-    if parts <= FILED_PARTS and len(empty) >= agreeing:
+    if parts <= filed_parts and len(empty) >= agreeing:
         i, j = np.triu_indices(len(empty), 1)
         keys = np.append(keys, mix64(name(empty[i]) * np.uint64(3) + name(empty[j])))
     return keys
 
 
-def small_sketch(shingles: np.ndarray, words: int = 16) -> np.ndarray:
+def small_sketch(shingles: np.ndarray, words: int = SKETCH_WORDS) -> np.ndarray:
     """The parity of the shingles in each of ``64 * words`` bits."""
     sketch = np.zeros(words, np.uint64)
     np.bitwise_xor.at(sketch, shingles % np.uint64(words), np.uint64(1) << ((shingles >> np.uint64(20)) & np.uint64(63)))
@@ -122,17 +125,18 @@ def _divided(parts: DataFrame, column: str, *more: Column) -> DataFrame:
     return parts.join(several, "key")
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, star_rounds: int = 2) -> DataFrame:
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, filed_parts: int = FILED_PARTS) -> DataFrame:
     """``doc_id, text_key, n_shingles, component_id`` for every row of ``docs`` (``doc_id, text``).
 
     Two texts link when their common shingles are at least ``percent`` of all shingles of
     both. ``component_id`` is the smallest id that links lead to; a text without words is
-    linked with nothing. ``text_key`` is a hash of the text.
+    linked with nothing. ``text_key`` is a hash of the text. With ``filed_parts`` as high as the
+    number of a text's parts, which grows with its length, no link can be missed.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
 
     def describe(s: np.ndarray) -> tuple[int, int, np.ndarray]:
-        keys = [sketch_keys(s, *p) for p in size_bands(len(s), percent)] if len(s) else []
+        keys = [sketch_keys(s, *p, filed_parts) for p in size_bands(len(s), percent)] if len(s) else []
         return (len(s), xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63),
                 np.concatenate(keys or [np.zeros(0, np.uint64)]).view(np.int64))
 
@@ -142,8 +146,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, star_rou
     nodes = (marks.filter(F.size("keys") > 0).groupBy("set_key")
              .agg(F.first("keys").alias("keys"), F.min(F.struct("doc_id", "text_key")).alias("text")))
     filed = nodes.select(F.explode("keys").alias("key"), F.col("set_key").alias("node"))
-    shared = materialize(_divided(filed, "node").select("key", "node"), "shared_parts")
-    wanted = (shared.select("node").distinct().join(marks, F.col("node") == F.col("set_key"))
+    shared = materialize(_divided(filed, "node").select("key", "node", F.col("node").alias("group")), "shared_parts")
+    groups = shared.select("node", "group").distinct()
+    wanted = (groups.join(marks, F.col("node") == F.col("set_key"))
               .groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("t")).select("node", "t.*"))
     same = wanted["doc_id"].eqNullSafe(keyed["doc_id"]) & (wanted["text_key"] == keyed["text_key"])
     chosen = keyed.join(wanted, same).select("node", "text")
@@ -151,42 +156,55 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, star_rou
                                  lambda s: (s.view(np.int64), small_sketch(s))),
                        "shingle_sets")
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        # Written first, few pairs have a known size, and Spark sends them to the sets instead of shuffling those.
+    def merged(pairs: DataFrame) -> tuple[int, DataFrame]:
+        """The number of links among ``pairs``, and new names for the groups that they join.
+
+        ``pairs`` has ``a, b`` and their groups. Written first, few pairs have a known size, and Spark
+        sends them to the sets instead of shuffling those.
+        """
         pairs = materialize(pairs, "candidate_pairs")
         side = lambda name: pairs.join(sets.select(F.col("node").alias(name), F.col("shingles").alias(f"of_{name}")), name)
         common = F.size(F.array_intersect("of_a", "of_b"))
-        return (side("a").join(side("b"), ["a", "b"])
-                .select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("total"))
-                .filter(100 * F.col("common") >= percent * (F.col("total") - F.col("common")))
-                .select("a", "b"))
-
-    groups = shared.select("node", F.col("node").alias("group")).distinct()
-    links = None
-    for turn in range(star_rounds + 1):
+        links = materialize(
+            side("a").join(side("b").select("a", "b", "of_b"), ["a", "b"])
+            .select("group_a", "group_b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("total"))
+            .filter(100 * F.col("common") >= percent * (F.col("total") - F.col("common")))
+            .select(F.least("group_a", "group_b").alias("a"), F.greatest("group_a", "group_b").alias("b")), "group_links")
+        return links.count(), components(links.distinct()).toDF("old", "new")
+
+    def renamed(df: DataFrame, names: DataFrame) -> DataFrame:
+        return df.join(names, F.col("group") == F.col("old"), "left").withColumn(
+            "group", F.coalesce("new", "group")).drop("old", "new")
+
+    sketches = sets.select("node", "sketch", F.size("shingles").alias("n"))
+
+    def may_link(a: str, b: str) -> Column:
+        # Sketches differ in no more bits than the sets in shingles. Written out, the sum is compiled.
+        bits = sum((F.bit_count(F.col(f"{a}sketch")[i].bitwiseXOR(F.col(f"{b}sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+        return (100 + percent) * bits <= (100 - percent) * (F.col(f"{a}n") + F.col(f"{b}n"))
+
+    # First each text is compared with the text that leads a part they share. The same few texts lead
+    # most parts of a group of near copies. That goes on while it joins a fair share of them.
+    turn = joined = texts = 0
+    while turn == 0 or MERGING_SHARE * joined > texts:
+        leader = F.min_by(F.struct("node", "group"), F.xxhash64(F.lit(turn), "node"))
         # Only parts whose texts are still in several groups can hold a link that matters.
-        grouped = shared.join(groups, "node")
-        if turn < star_rounds:
-            # One partner for every text: the one that leads most of the parts that texts share.
-            rank = lambda node: F.xxhash64(F.lit(turn), node)
-            centre = F.min_by(F.struct("node", "group"), rank("node")).alias("c")
-            pairs = (_divided(grouped, "group", centre).filter(F.col("c.group") != F.col("group"))
-                     .groupBy(F.col("node").alias("b")).agg(F.min_by("c.node", rank("c.node")).alias("a")))
-        else:
-            sketched = _divided(grouped, "group").select("key", "node", "group").join(sets.select("node", "sketch", F.size("shingles").alias("n")), "node")
-            other = sketched.select(*[F.col(c).alias(f"b_{c}") for c in sketched.columns])
-            bits = F.aggregate(F.zip_with("sketch", "b_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
-                               lambda total, n: total + n)
-            # Sketches differ in no more bits than the sets in shingles.
-            pairs = sketched.join(other, (F.col("key") == F.col("b_key")) & (F.col("node") < F.col("b_node")) & (
-                F.col("group") != F.col("b_group")) & (
-                (100 + percent) * bits <= (100 - percent) * (F.col("n") + F.col("b_n")))).select(
-                F.col("node").alias("a"), F.col("b_node").alias("b"))
-        found = materialize(verified(pairs.distinct()), "verified_links")
-        links = found if links is None else links.unionByName(found)
-        groups = (shared.select("node").distinct().join(components(links), "node", "left")
-                  .select("node", F.coalesce("group", "node").alias("group")))
-        groups = materialize(groups, "groups")
+        shared = materialize(_divided(shared, "group", leader.alias("c")), "shared_parts")
+        stars = (shared.filter(F.col("c.group") != F.col("group"))
+                 .select(F.col("c.node").alias("a"), F.col("node").alias("b"), F.col("c.group").alias("group_a"),
+                         F.col("group").alias("group_b")).distinct())
+        of = lambda side: sketches.select(*[F.col(c).alias(f"{side}_{c}") for c in sketches.columns])
+        pairs = stars.join(of("a"), F.col("a") == F.col("a_node")).join(of("b"), F.col("b") == F.col("b_node"))
+        joined, names = merged(pairs.filter(may_link("a_", "b_")).select("a", "b", "group_a", "group_b"))
+        groups, shared, turn = materialize(renamed(groups, names), "groups"), renamed(shared.drop("c"), names), turn + 1
+        texts = groups.count()
+    # What is left is compared with every text of another group under a shared part.
+    sketched = _divided(shared, "group").join(sketches, "node")
+    other = sketched.select(*[F.col(c).alias(f"b_{c}") for c in sketched.columns])
+    pairs = sketched.join(other, (F.col("key") == F.col("b_key")) & (F.col("node") < F.col("b_node")) & (
+        F.col("group") != F.col("b_group")) & may_link("", "b_")).select(
+        F.col("node").alias("a"), F.col("b_node").alias("b"), F.col("group").alias("group_a"), F.col("b_group").alias("group_b"))
+    groups = renamed(groups, merged(pairs.distinct())[1])
     lowest = marks.groupBy("set_key").agg(F.min("doc_id").alias("lowest"))
     named = lowest.join(groups, F.col("set_key") == F.col("node"), "left").withColumn(
         "group", F.coalesce("group", "set_key"))
