@@ -59,6 +59,11 @@ def sainte_lague(targets: list[float], seats: int, most: list[int]) -> list[int]
     return given
 
 
+def _order(seed: int) -> Column:
+    """Where a record stands in its source."""
+    return F.xxhash64(F.lit(seed), "tie")
+
+
 def mix_records(records: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: int = 3,
                 block_words: int = 32, shards: int = 8, seed: int = 11) -> DataFrame:
     """How much of each record the mix takes.
@@ -71,13 +76,16 @@ def mix_records(records: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most
     without words take nothing; no input rows give no rows.
     """
     spark = records.sparkSession
-    rows = materialize(records.withColumn("order", F.xxhash64(F.lit(seed), "tie")), "mixing")
+    others = [c for c in records.columns if c not in ("source", "size", "tie")]
+    rows = materialize(records.select("source", "size", "tie", _order(seed).alias("order"), F.struct(
+        F.lit(None).cast("int").alias("none"), *[F.col(f"`{c}`").alias(f"other_{i}") for i, c in enumerate(others)]).alias("others")), "mixing")
+    named = ["source", "size", "tie", *[F.col(f"others.other_{i}").alias(c) for i, c in enumerate(others)]]
     totals = sorted(((r[0], r[1] or 0, r[2]) for r in rows.groupBy("source").agg(
         F.sum("size"), F.count(F.lit(1))).collect()), key=lambda r: (r[0] is None, r[0] or ""))
     if not totals:
-        return rows.select("*", *[F.lit(None).cast(t).alias(c) for c, t in (
+        return rows.select(*named, *[F.lit(None).cast(t).alias(c) for c, t in (
             ("source_size", "long"), ("target", "double"), ("passes", "long"), ("part", "long"),
-            ("taken", "long"), ("shards", "array<int>"))]).drop("order")
+            ("taken", "long"), ("shards", "array<int>"))])
     sizes = [size for _, size, _ in totals]
     targets = share_out(sizes, [weights[i % len(weights)] for i in range(len(sizes))], most)
     blocks = [max(1, round(size / block_words)) for size in sizes]
@@ -89,15 +97,16 @@ def mix_records(records: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most
     sources = spark.createDataFrame(
         plan, "name string, source_no int, source_size long, target double, ends array<long>")
     # A source's running word count is built from many small stretches, as it may hold most records.
-    stretches = max(256, sum(n for _, _, n in totals) // 20_000)
+    bits = max(8, (sum(n for _, _, n in totals) // 20_000).bit_length())
     rows = (rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name"))).drop("name")
-            .withColumn("stretch", F.pmod("order", F.lit(stretches))))
+            .withColumn("stretch", F.shiftright("order", 64 - bits)))
     before = (rows.groupBy("source_no", "stretch").agg(F.sum("size").alias("words"))
               .withColumn("before", F.sum("words").over(Window.partitionBy("source_no").orderBy("stretch"))
                           - F.col("words")).drop("words"))
     inside = Window.partitionBy("source_no", "stretch").orderBy("order").rowsBetween(Window.unboundedPreceding, 0)
     start, end, size = F.col("start"), F.element_at("ends", -1), F.col("size")
-    whole = F.expr("element_at(ends, -1) div source_size")
+    # A source without words gives nothing, however often it is read.
+    whole = F.when(F.col("source_size") > 0, F.expr("element_at(ends, -1) div nullif(source_size, 0)")).otherwise(0)
     rest = end - whole * F.col("source_size")
     return (rows.withColumn("upto", F.sum("size").over(inside)).join(before, ["source_no", "stretch"])
             .withColumn("start", F.col("before") + F.col("upto") - size)
@@ -108,7 +117,7 @@ def mix_records(records: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most
                 F.sequence(F.lit(0), F.col("passes") + (F.col("part") > 0).cast("long") - 1),
                 lambda copy: F.size(F.filter("ends", lambda e: e <= start + copy * F.col("source_size")))))
                 .otherwise(F.array().cast("array<int>")))
-            .drop("source_no", "stretch", "before", "upto", "start", "order", "ends"))
+            .select(*named, "source_size", "target", "passes", "part", "taken", "shards"))
 
 
 def _measures() -> tuple[Column | str, ...]:
@@ -117,19 +126,30 @@ def _measures() -> tuple[Column | str, ...]:
     return "source", size.alias("size"), F.xxhash64("doc_id", "text").alias("tie")
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
+def mixed_documents(docs: DataFrame, seed: int = 11) -> DataFrame:
     """The mix itself: a document once for every copy taken, all its columns kept.
 
-    At most one copy per source is partial; it keeps the first words of its text with
-    the gaps between them.
+    At most one document per source gives a partial copy, the first words of its text with
+    the gaps between them. Only sizes and hashes are ordered; where a source's share
+    ends is then looked up for each text. Rows that are equal in all columns are treated alike, null
+    and blank texts take no part.
     """
     rows, restore = set_aside(docs, *_measures(), F.col("text").alias("whole"))
-    mix = mix_records(rows)
+    ends = (mix_records(rows.select("source", "size", "tie"), seed=seed).filter("size > 0").withColumn("order", _order(seed))
+            .groupBy("source").agg(F.min("passes").alias("fewest"), F.max(F.struct("passes", "order")).alias("last"),
+                                   F.max(F.struct("part", "order")).alias("cut")))
+    # Written, the few rows have a known size, so that Spark can send them to the texts.
+    ends = materialize(ends.withColumnRenamed("source", "name"), "source_ends")
+    order = _order(seed)
+    full = F.col("fewest") + ((F.col("last.passes") > F.col("fewest")) & (order <= F.col("last.order"))).cast("long")
+    is_cut = (F.col("cut.part") > 0) & (order == F.col("cut.order"))
+    mix = rows.filter("size > 0").join(ends, F.col("source").eqNullSafe(F.col("name"))).select(
+        "*", full.alias("full"), F.when(is_cut, F.col("cut.part")).otherwise(0).alias("part"))
     lead = F.array_join(F.slice(F.regexp_extract_all("whole", F.lit(f"({WORD}{GAP[:-1]}*)"), F.lit(1)),
                                 1, F.col("part").cast("int")), "")
-    copies = F.sequence(F.lit(1), F.col("passes") + (F.col("part") > 0).cast("long"))
-    text = F.when(F.col("copy") <= F.col("passes"), F.col("whole")).otherwise(lead)
-    return restore(mix.filter(F.col("taken") > 0).withColumn("copy", F.explode(copies)), text=text)
+    copies = F.when(F.col("full") + F.col("part") > 0, F.sequence(F.lit(1), F.col("full") + (F.col("part") > 0).cast("long")))
+    text = F.when(F.col("copy") <= F.col("full"), F.col("whole")).otherwise(lead)
+    return restore(mix.withColumn("copy", F.explode(copies)), text=text)
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:

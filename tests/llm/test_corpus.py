@@ -207,3 +207,11 @@ def test_short_near_copies_share_anchors(spark):
     syncmers.fingerprint_documents])
 def test_an_empty_corpus_gives_no_rows(spark, empty, query):
     assert query(spark, empty).collect() == []
+
+
+def test_a_source_without_words_gives_nothing(spark):
+    rows = [(1, " ".join(["word"] * 64), "a", 5), (2, "", "b", 6), (3, None, "b", 7), (4, " \n", None, 8)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, start int")
+    got = mixing.mix_records(table.select("doc_id", "start", *mixing._measures())).collect()
+    assert {r.doc_id: (r.taken, r.start) for r in got} == {1: (64, 5), 2: (0, 6), 3: (0, 7), 4: (0, 8)}
+    assert [tuple(r) for r in mixing.mixed_documents(table).collect()] == [rows[0]]
