@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterflow.llm.bpe import Codec
+from meterflow.llm.bpe import Codec, Encoder
 from meterflow.llm.common import documents
 from meterflow.session import run_dir
 
@@ -23,18 +23,28 @@ from meterflow.session import run_dir
 END_OF_DOCUMENT = 50_256
 
 
+def encode_narrow(encoder: Encoder, text: str | None) -> bytes:
+    """A text's ids as little-endian unsigned 16-bit integers; larger ids are an error."""
+    ids = np.frombuffer(encoder.encode(text), "<u4")
+    if ids.max(initial=0) > 0xFFFF:
+        raise ValueError("token files hold ids up to 65,535 only")
+    return ids.astype("<u2").tobytes()
+
+
+class NarrowCodec(Codec):
+    """Encodes to 16-bit ids."""
+
+    def _encode_pieces(self, df: DataFrame) -> DataFrame:
+        return self._map(df, "text", "ids", encode_narrow)
+
+
 def write_token_files(docs: DataFrame, path: str, end: int = END_OF_DOCUMENT, docs_per_file: int = 10_000,
                       ranks: str | None = None) -> None:
     """Encode every text and write flat files of unsigned 16-bit ids, ``end`` after each text.
 
     A null text becomes a document without tokens.
     """
-    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [np.frombuffer(x.as_py(), "<u4").astype("<u2").tobytes() for x in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], names=["ids"])
-
-    tokens = Codec(docs.sparkSession, ranks).encode(docs.select("text")).mapInArrow(narrow, "ids binary")
+    tokens = NarrowCodec(docs.sparkSession, ranks).encode(docs.select("text"))
     # The text writer passes a value's bytes on as they are, and the separator is the line end.
     (tokens.select(F.col("ids").cast("string")).write.option("encoding", "ISO-8859-1")
      .option("lineSep", int(end).to_bytes(2, "little").decode("latin-1"))
