@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.functions.text import load_number, load_value, trimmed_meter_id
+from meterflow.functions.text import load_number, load_value, trimmed_meter_id, zone_prefix
 from meterflow.operators.metering import energy_delta
+from meterflow.operators.ranking import exact_quantiles
 from meterflow.operators.timeline import latest, total, until
 
 HIGH_LOAD_KW = 5.0
@@ -52,3 +53,25 @@ def compare_registers(reads: DataFrame, readings: DataFrame) -> DataFrame:
         "read_id", "meter_id", "previous_read_at", "read_at", "register_units", "readings",
         F.col("energy").cast("double").alias("telemetry_kwh"),
         (F.col("energy") - F.col("register_units")).cast("double").alias("gap"))
+
+
+def fault_turnaround(tickets: DataFrame, zones: DataFrame) -> DataFrame:
+    """Tickets per zone and type, and the hours that resolved ones took.
+
+    Hours are counted where a resolved ticket has both times. Tickets without a zone and those without a type form
+    groups of their own.
+    """
+    resolved = F.col("status") == "Resolved"
+    seconds = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("resolved_at")) / 1e6
+    z = zones.select("prefix", "city")
+    t = tickets.join(z, zone_prefix("meter_id") == z["prefix"], "left").select(
+        "prefix", "city", "type", "status", "consumer_ack", F.when(resolved, seconds / 3600).alias("hours"))
+    key = ["prefix", "type"]
+    counts = t.groupBy(*key, "city").agg(
+        F.count("*").alias("tickets"), F.count_if(F.col("status") == "Pending").alias("pending"),
+        F.count_if(resolved).alias("resolved"), F.count_if(resolved & F.col("consumer_ack")).alias("acknowledged"),
+        F.avg("hours").alias("mean_hours"), F.max("hours").alias("max_hours"))
+    median = exact_quantiles(t, "hours", {"median_hours": 0.5}, key, ["median_hours"]).toDF("_prefix", "_type", "median_hours")
+    same = F.col("prefix").eqNullSafe(F.col("_prefix")) & F.col("type").eqNullSafe(F.col("_type"))
+    return counts.join(median, same, "left").select("prefix", "city", "type", "tickets", "pending", "resolved", "acknowledged",
+                                                    "mean_hours", "median_hours", "max_hours")

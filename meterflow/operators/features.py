@@ -38,7 +38,7 @@ def feature_summary(features: DataFrame) -> DataFrame:
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
         F.max("value").alias("max"))
     quarts = exact_quantiles(long, "value", {"q25": 0.25, "q50": 0.5, "q75": 0.75},
-                             tiebreak=[CONSUMER_ID], group=["feature"], as_decimal=True)
+                             group=["feature"], places=2)
     names = features.sparkSession.range(1).select(
         F.explode(F.array(*[F.lit(f) for f in FEATURES])).alias("feature"))
     r = lambda c: F.round(F.col(c), 2).cast("double").alias(c)

@@ -80,8 +80,7 @@ def cell_statistics(readings: DataFrame) -> DataFrame:
     basic = readings.agg(F.count("kwh").alias("cells"), F.avg("kwh").alias("mean"),
                          F.stddev_pop("kwh").alias("std"), F.min("kwh").alias("min"),
                          F.max("kwh").alias("max"))
-    median = exact_quantiles(readings, "kwh", {"median": 0.5}, tiebreak=[CONSUMER_ID, "day_idx"],
-                             midpoint=["median"])
+    median = exact_quantiles(readings, "kwh", {"median": 0.5}, midpoint=["median"])
     return basic.crossJoin(median)
 
 

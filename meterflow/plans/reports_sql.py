@@ -57,3 +57,16 @@ SELECT z.prefix, date_trunc('hour', p.ts) AS hour, count(*) AS readings, CAST(su
        arg_max(trim(p.meter_id), struct_pack(l := p.load, r := -p.reading_id)) AS peak_meter
 FROM parsed p JOIN meter_zones z ON p.raw_prefix = z.prefix WHERE p.ts IS NOT NULL GROUP BY ALL
 """
+
+FAULT_TURNAROUND_SQL = f"""
+WITH t AS (
+  SELECT z.prefix, z.city, f.type, f.status, f.consumer_ack,
+         CASE WHEN f.status = 'Resolved' THEN date_diff('microsecond', f.ts, f.resolved_at) / 3.6e9 END AS hours
+  FROM fault_tickets f LEFT JOIN meter_zones z ON {PREFIX.replace('meter_id', 'f.meter_id')} = z.prefix
+)
+SELECT prefix, city, type, count(*) AS tickets, count(*) FILTER (WHERE status = 'Pending') AS pending,
+       count(*) FILTER (WHERE status = 'Resolved') AS resolved,
+       count(*) FILTER (WHERE status = 'Resolved' AND consumer_ack) AS acknowledged,
+       avg(hours) AS mean_hours, median(hours) AS median_hours, max(hours) AS max_hours
+FROM t GROUP BY ALL
+"""

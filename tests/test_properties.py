@@ -102,18 +102,24 @@ def test_exact_quantiles_match_numpy(spark):
     vals = np.concatenate([rng.normal(size=500).round(2), np.zeros(300), [np.nan] * 5])
     rows = [(int(i), int(i % 3), None if np.isnan(v) else float(v)) for i, v in enumerate(vals)]
     df = spark.createDataFrame(rows, "id long, g int, v double").repartition(6)
-    q = ranking.exact_quantiles(df, "v", {"q25": 0.25, "q50": 0.5, "q90": 0.9}, tiebreak=["id"],
+    q = ranking.exact_quantiles(df, "v", {"q25": 0.25, "q50": 0.5, "q90": 0.9},
                                 group=["g"])
     for r in q.collect():
         sel = np.array([x[2] for x in rows if x[1] == r.g and x[2] is not None])
         for name, p in (("q25", 0.25), ("q50", 0.5), ("q90", 0.9)):
             assert r[name] == pytest.approx(float(np.quantile(sel, p)))
-    whole = ranking.exact_quantiles(df, "v", {"m": 0.5}, tiebreak=["id"], midpoint=["m"]).first()
+    whole = ranking.exact_quantiles(df, "v", {"m": 0.5}, midpoint=["m"]).first()
     assert whole.m == pytest.approx(float(np.median(vals[~np.isnan(vals)])))
-    empty = ranking.exact_quantiles(df.filter("v > 100"), "v", {"m": 0.5}, tiebreak=["id"]).collect()
+    empty = ranking.exact_quantiles(df.filter("v > 100"), "v", {"m": 0.5}).collect()
     assert len(empty) == 1 and empty[0].m is None
 
 
+def test_quantiles_of_huge_values_and_null_groups(spark):
+    rows = [(None, 1e20), (None, 3e20), (None, None), (1, -2.0), (1, 1.5), (1, 1.5), (2, None)]
+    q = ranking.exact_quantiles(spark.createDataFrame(rows, "g int, v double"), "v", {"m": 0.5, "q": 0.25}, ["g"], ["m"])
+    assert {r.g: (r.m, r.q) for r in q.collect()} == {None: (2e20, 1.5e20), 1: (1.5, -0.25)}
+
+
 def test_exact_ranks_are_a_permutation(spark):
     df = spark.range(1000).withColumn("k", (F.col("id") % 7).cast("int")).repartition(9)
     r = ranking.exact_ranks(df, [F.col("k"), F.col("id").desc()], group=[])
