@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterflow.operators import anomaly, features, profiling, readings
 from meterflow.schemas import CONSUMER_ID, LABEL
 from meterflow.session import table_path
-from meterflow.sources.consumption import day_columns, distinct_consumers, read_consumption
+from meterflow.sources.consumption import day_columns, distinct_consumers, distinct_labels, read_consumption
 
 
 def load_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +16,11 @@ def load_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_consumers(read_consumption(spark, table_path(data_dir, "daily_consumption")))
 
 
+def load_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and raw label of the same consumers, without shuffling their days."""
+    return distinct_labels(read_consumption(spark, table_path(data_dir, "daily_consumption")))
+
+
 def unpivot_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per consumer and day: ``cons_no, flag, day_idx, day, kwh``."""
     return readings.unpivot_readings(load_consumers(spark, data_dir))
@@ -33,7 +38,7 @@ def junk_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each raw label text maps to the 0/1 theft label, with consumer counts."""
-    return readings.label_mapping(load_consumers(spark, data_dir))
+    return readings.label_mapping(load_labels(spark, data_dir))
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +48,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consumers per class with percentages and the imbalance flag."""
-    return profiling.class_distribution(profiling.consumer_labels(load_consumers(spark, data_dir)))
+    return profiling.class_distribution(profiling.consumer_labels(load_labels(spark, data_dir)))
 
 
 def _every_day(spark: SparkSession, data_dir: str, profile: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.operators import augment, metrics, model, readings, scaling, smote, split
-from meterflow.plans.consumption import load_consumers
+from meterflow.plans.consumption import load_consumers, load_labels
 from meterflow.schemas import CONSUMER_ID, LABEL, VARIANT
 from meterflow.session import materialize, run_dir, shared_dir, table_path
 from meterflow.sources.consumption import (day_columns, quote, read_wide_csv, write_wide_csv)
@@ -26,8 +26,7 @@ def consumer_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, lis
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """80/20 train/test assignment per consumer, class shares kept, seed 42."""
-    vectors, _ = consumer_vectors(spark, data_dir)
-    return split.stratified_split(vectors.select(CONSUMER_ID, LABEL))
+    return split.stratified_split(readings.with_label(load_labels(spark, data_dir)))
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,7 +246,7 @@ def price_shifting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def variant_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the fourfold augmented set by theft variant and by label."""
-    return augment.variant_distribution(augment.variant_series(load_consumers(spark, data_dir)))
+    return augment.variant_distribution(augment.variant_labels(load_labels(spark, data_dir)))
 
 
 def theft_augmentation_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

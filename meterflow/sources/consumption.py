@@ -101,3 +101,18 @@ def conflict_flagged(raw: DataFrame) -> DataFrame:
 def distinct_consumers(raw: DataFrame) -> DataFrame:
     """Distinct export rows, dropping consumer numbers whose rows conflict."""
     return conflict_flagged(raw).filter(~F.col("conflict")).drop("conflict")
+
+
+def distinct_labels(raw: DataFrame) -> DataFrame:
+    """Number and raw label of the consumers that :func:`distinct_consumers` keeps.
+
+    Rows are told apart by 128-bit digests, taken where they are read, so no day column is
+    shuffled. NULLs are marked, since a digest would skip them.
+    """
+    others = column_array([c for c in raw.columns if c != CONSUMER_ID])
+    marked = F.transform(others, lambda x: F.concat(F.lit("="), x))
+    filled = F.transform(marked, lambda x: F.coalesce(x, F.lit("")))
+    digest = F.struct(F.xxhash64(filled).alias("a"), F.xxhash64(F.lit(1), filled).alias("b"))
+    rows = raw.select(CONSUMER_ID, LABEL, digest.alias("_digest"))
+    g = rows.groupBy(CONSUMER_ID).agg(F.min("_digest").alias("_lo"), F.max("_digest").alias("_hi"), F.min(LABEL).alias(LABEL))
+    return g.filter(F.col("_lo") == F.col("_hi")).select(CONSUMER_ID, LABEL)

@@ -18,7 +18,7 @@ from meterflow.operators import (alerts, anomaly, billing, consumer, faults, fea
 from meterflow.schemas import (ALERTS, FAULT_ARCHIVE, FAULT_REQUESTS, FAULT_TICKETS, METER_LOGS,
                                METER_READINGS, METER_STATE, METER_ZONES, REGISTER_READS,
                                USAGE_HISTORY)
-from meterflow.sources.consumption import distinct_consumers
+from meterflow.sources.consumption import distinct_consumers, distinct_labels
 
 T0 = dt.datetime(2026, 1, 5, 15, 7)
 
@@ -365,3 +365,10 @@ def test_running_energy_ignores_partitioning(spark):
     a = sorted(plans_telemetry.accumulate_energy(spark, d).collect())
     b = sorted(metering.accumulate_energy(shuffled, state).collect())
     assert a == b
+
+
+def test_labels_tell_gaps_in_different_places_apart(spark):
+    rows = [("a", "1", "5", None), ("a", "1", None, "5"), ("b", None, "5", ""), ("b", None, "5", ""), ("c", "0", "", "5"), ("c", "0", None, "5")]
+    table = spark.createDataFrame(rows, "cons_no string, flag string, d0 string, d1 string")
+    assert [tuple(r) for r in distinct_labels(table).collect()] == [("b", None)]
+    assert [tuple(r)[:2] for r in distinct_consumers(table).collect()] == [("b", None)]
