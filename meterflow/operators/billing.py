@@ -12,6 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.functions.text import zone_prefix
 from meterflow.operators.sequential import previous_values
 
 RATE = 50
@@ -63,3 +64,19 @@ def rejected_bills(reads: DataFrame) -> DataFrame:
         "read_id", "meter_id", "read_at", "register_kwh",
         F.col("previous_register_kwh").alias("previous_kwh"), F.lit("decreasing").alias("reason"))
     return missing.unionByName(falling)
+
+
+def zone_revenue(statements: DataFrame, zones: DataFrame) -> DataFrame:
+    """Billed, collected and outstanding money per zone and calendar month.
+
+    Statements without a zone or a time form groups of their own, so totals over all rows are those
+    of the whole table. Missing units and amounts count as 0, a missing ``is_paid`` as unpaid.
+    """
+    amount, paid = F.coalesce("amount", F.lit(0.0)), F.coalesce("is_paid", F.lit(False))
+    sums = {"statements": F.lit(1), "units": F.coalesce("units", F.lit(0.0)), "billed": amount,
+            "collected": F.when(paid, amount).otherwise(0.0), "outstanding": F.when(paid, 0.0).otherwise(amount)}
+    # Summed by the text of the id first, so that few rows are joined with the zones.
+    per = statements.groupBy(zone_prefix("meter_id").alias("_raw"), F.trunc(F.to_date("ts"), "month").alias("month")).agg(
+        *[F.sum(c).alias(name) for name, c in sums.items()])
+    return (per.join(zones.select("prefix", "city"), F.col("_raw") == F.col("prefix"), "left")
+            .groupBy("prefix", "city", "month").agg(*[F.sum(name).alias(name) for name in sums]))

@@ -70,3 +70,11 @@ SELECT prefix, city, type, count(*) AS tickets, count(*) FILTER (WHERE status =
        avg(hours) AS mean_hours, median(hours) AS median_hours, max(hours) AS max_hours
 FROM t GROUP BY ALL
 """
+
+REVENUE_COLLECTION_SQL = f"""
+SELECT z.prefix, z.city, CAST(date_trunc('month', u.ts) AS DATE) AS month, count(*) AS statements,
+       sum(coalesce(u.units, 0)) AS units, sum(coalesce(u.amount, 0)) AS billed,
+       sum(CASE WHEN u.is_paid THEN coalesce(u.amount, 0) ELSE 0 END) AS collected,
+       sum(CASE WHEN u.is_paid THEN 0 ELSE coalesce(u.amount, 0) END) AS outstanding
+FROM usage_history u LEFT JOIN meter_zones z ON {PREFIX.replace('meter_id', 'u.meter_id')} = z.prefix GROUP BY ALL
+"""
