@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.text import load_number, load_value, trimmed_meter_id, zone_prefix
+from meterflow.functions.times import seconds_between
 from meterflow.operators.metering import energy_delta
 from meterflow.operators.ranking import exact_quantiles
 from meterflow.operators.timeline import latest, total, until
@@ -62,7 +63,7 @@ def fault_turnaround(tickets: DataFrame, zones: DataFrame) -> DataFrame:
     groups of their own.
     """
     resolved = F.col("status") == "Resolved"
-    seconds = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("resolved_at")) / 1e6
+    seconds = seconds_between(F.col("ts"), F.col("resolved_at")).cast("double")
     z = zones.select("prefix", "city")
     t = tickets.join(z, zone_prefix("meter_id") == z["prefix"], "left").select(
         "prefix", "city", "type", "status", "consumer_ack", F.when(resolved, seconds / 3600).alias("hours"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.operators import anomaly, features, profiling, readings
+from meterflow.operators import anomaly, features, onset, profiling, readings
 from meterflow.schemas import CONSUMER_ID, LABEL
 from meterflow.session import table_path
 from meterflow.sources.consumption import day_columns, distinct_consumers, distinct_labels, read_consumption
@@ -117,3 +117,8 @@ def top_suspects_abs(spark: SparkSession, data_dir: str) -> DataFrame:
 def suspect_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of theft-labelled consumers among the ten highest z-scores."""
     return anomaly.suspect_precision(top_suspects(spark, data_dir))
+
+
+def theft_onset_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day from which each consumer's use fell against the fleet, and the energy missing since."""
+    return onset.theft_onsets(load_consumers(spark, data_dir))

@@ -242,3 +242,25 @@ SELECT cons_no,
             THEN CAST(trim(COLUMNS(* EXCLUDE (cons_no, flag))) AS DOUBLE) END
 FROM consumers
 """
+
+THEFT_ONSET_SQL = CONSUMER_CELLS + """
+, norms AS (SELECT day_idx, avg(kwh) AS norm FROM cells GROUP BY day_idx),
+ratios AS (
+  SELECT cons_no, day_idx, day, kwh, norm, kwh / norm AS ratio FROM cells JOIN norms USING (day_idx)
+  WHERE kwh IS NOT NULL AND norm > 0
+),
+sides AS (
+  SELECT *, count(*) OVER earlier AS p, avg(ratio) OVER earlier AS a, count(*) OVER later AS q, avg(ratio) OVER later AS b
+  FROM ratios WINDOW earlier AS (PARTITION BY cons_no ORDER BY day_idx ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                     later AS (PARTITION BY cons_no ORDER BY day_idx ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+),
+scored AS (
+  SELECT *, p * q * (a - b) ** 2 / (p + q) AS score, max(p * q * (a - b) ** 2 / (p + q)) OVER (PARTITION BY cons_no) AS best
+  FROM sides WHERE p >= 30 AND q >= 30 AND a - b > 1e-9
+),
+onsets AS (SELECT cons_no, arg_min(scored, day_idx) AS o FROM scored WHERE score >= best * (1 - 1e-9) GROUP BY cons_no)
+SELECT c.cons_no, any_value(o.day) AS onset, any_value(o.a) AS before, any_value(o.b) AS after,
+       sum(o.a * r.norm - r.kwh) AS lost_kwh
+FROM consumers c LEFT JOIN onsets USING (cons_no) LEFT JOIN ratios r ON r.cons_no = c.cons_no AND r.day_idx >= o.day_idx
+GROUP BY c.cons_no
+"""

@@ -78,3 +78,80 @@ SELECT z.prefix, z.city, CAST(date_trunc('month', u.ts) AS DATE) AS month, count
        sum(CASE WHEN u.is_paid THEN 0 ELSE coalesce(u.amount, 0) END) AS outstanding
 FROM usage_history u LEFT JOIN meter_zones z ON {PREFIX.replace('meter_id', 'u.meter_id')} = z.prefix GROUP BY ALL
 """
+
+THEFT_EVIDENCE_SQL = f"""
+WITH reads AS (
+  SELECT trim(meter_id) AS meter_id, read_at, register_kwh, min(read_id) AS read_id
+  FROM register_reads WHERE register_kwh IS NOT NULL GROUP BY ALL
+),
+steps AS (SELECT meter_id, register_kwh - lag(register_kwh) OVER (PARTITION BY meter_id ORDER BY read_at, read_id) AS step FROM reads),
+signs AS (
+  SELECT trim(meter_id) AS meter_id, 1 AS kind FROM (SELECT DISTINCT * FROM meter_readings) WHERE status = 'Theft'
+  UNION ALL SELECT trim(meter_id), 2 FROM alerts WHERE status = 'Theft' AND NOT is_read
+  UNION ALL SELECT trim(meter_id), 3 FROM usage_history WHERE theft_risk = 'High'
+  UNION ALL SELECT meter_id, 4 FROM steps WHERE step < 0
+)
+SELECT s.meter_id, any_value(z.area) AS area, count(*) FILTER (WHERE kind = 1) AS theft_readings,
+       count(*) FILTER (WHERE kind = 2) AS unread_alerts, count(*) FILTER (WHERE kind = 3) AS high_risk_periods,
+       count(*) FILTER (WHERE kind = 4) AS falling_reads, count(DISTINCT kind) AS sources
+FROM signs s LEFT JOIN meter_zones z ON {PREFIX.replace('meter_id', 's.meter_id')} = z.prefix
+WHERE s.meter_id <> '' GROUP BY s.meter_id
+"""
+
+METER_CONSUMPTION_GAP_SQL = READINGS + f"""
+, measured AS (
+  SELECT meter_id, CAST(date_trunc('month', ts) AS DATE) AS month, count(*) AS readings, CAST(sum({_DELTA}) AS DOUBLE) AS kwh
+  FROM usable GROUP BY ALL
+),
+billed AS (
+  SELECT trim(meter_id) AS meter_id, CAST(date_trunc('month', ts) AS DATE) AS month, count(*) AS n, sum(coalesce(units, 0)) AS units
+  FROM usage_history GROUP BY ALL
+)
+SELECT meter_id, month, readings, kwh AS telemetry_kwh, coalesce(n, 0) AS statements, coalesce(units, 0) AS billed_units,
+       kwh - coalesce(units, 0) AS gap, kwh > coalesce(units, 0) AS under_billed
+FROM measured LEFT JOIN billed USING (meter_id, month)
+"""
+
+OUTAGE_RELIABILITY_SQL = READINGS + f"""
+, known AS (SELECT u.*, z.prefix FROM usable u JOIN meter_zones z ON {PREFIX.replace('meter_id', 'u.meter_id')} = z.prefix),
+ordered AS (
+  SELECT *, coalesce(lead(ts) OVER w, ts) AS until, coalesce(lag(status) OVER w, '') <> 'Fault' AS begins
+  FROM known WINDOW w AS (PARTITION BY meter_id ORDER BY ts, reading_id)
+),
+parts AS (
+  SELECT *, unnest(generate_series(date_trunc('month', ts), date_trunc('month', until), INTERVAL 1 MONTH)) AS month
+  FROM ordered WHERE status = 'Fault'
+),
+cut AS (
+  SELECT prefix, CAST(month AS DATE) AS month, begins AND month = date_trunc('month', ts) AS begins,
+         date_diff('microsecond', greatest(ts, month), least(until, month + INTERVAL 1 MONTH)) AS micros
+  FROM parts
+),
+sums AS (
+  SELECT prefix, month, count(*) FILTER (WHERE begins) AS outages, sum(micros) / 3.6e9 AS hours
+  FROM cut GROUP BY ALL HAVING outages > 0 OR hours > 0
+),
+sizes AS (SELECT prefix, count(DISTINCT meter_id) AS meters FROM known GROUP BY ALL)
+SELECT prefix, month, meters, outages, hours, outages / meters AS outages_per_meter, hours / meters AS hours_per_meter
+FROM sums JOIN sizes USING (prefix)
+"""
+
+THEFT_HOTSPOTS_SQL = READINGS + f"""
+, last_seen AS (
+  SELECT u.meter_id, arg_max(struct_pack(s := status), struct_pack(t := ts, r := reading_id)).s AS status,
+         arg_max(struct_pack(lat := lat, lng := lng), struct_pack(t := ts, r := reading_id))
+           FILTER (WHERE lat BETWEEN lat_min AND lat_max AND lng BETWEEN lng_min AND lng_max) AS p
+  FROM usable u JOIN meter_zones z ON {PREFIX.replace('meter_id', 'u.meter_id')} = z.prefix GROUP BY u.meter_id
+),
+suspects AS (SELECT meter_id, p.lat AS lat, p.lng AS lng FROM last_seen WHERE status = 'Theft' AND p IS NOT NULL),
+links AS (
+  SELECT a.meter_id AS a, b.meter_id AS b FROM suspects a JOIN suspects b
+  ON 2 * 6371 * asin(sqrt(sin(radians(b.lat - a.lat) / 2) ** 2
+     + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lng - a.lng) / 2) ** 2)) <= 0.5
+),
+reached AS (
+  WITH RECURSIVE walk AS (SELECT a, b FROM links UNION SELECT w.a, l.b FROM walk w JOIN links l ON w.b = l.a)
+  SELECT a, min(b) AS hotspot, count(*) AS meters FROM walk GROUP BY a
+)
+SELECT meter_id, lat, lng, hotspot, meters FROM suspects JOIN reached ON a = meter_id
+"""
