@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -9,7 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from meterflow.operators import crosschecks, incidents
+from meterflow.operators import crosschecks, hotspots, incidents, onset, reliability
 from meterflow.plans import training
 from meterflow.schemas import METER_READINGS, TABLES
 from meterflow.sources.tables import read_table
@@ -102,3 +103,52 @@ def test_copies_of_a_consumer_stay_on_one_side(spark, tmp_path):
     held_out = rows.filter("split = 'test'").groupBy("theft_type", "flag").count().collect()
     assert sorted((r.theft_type, r.flag, r.rows) for r in rates) == sorted(map(tuple, held_out))
     assert all(0 <= r.flagged <= r.rows and r.rate == 100 * r.flagged / r.rows for r in rates)
+
+
+def test_hotspots_follow_chains_across_zones_and_the_date_line(spark):
+    draw = random.Random(8)
+    # A chain of meters 0.4 km apart, a crowd on one spot, scattered meters, and two on either side of the date line.
+    spots = [(60 + i * 0.4 / 111.195, 20.0) for i in range(60)] + [(10.0, 10.0)] * 40
+    spots += [(draw.uniform(0, 0.1), draw.uniform(0, 0.1)) for _ in range(400)] + [(5.0, 179.999), (5.0, -179.999), (89.9999, 0.0), (89.9999, 180.0)]
+    rows = [(f"m{draw.randrange(10**9):09}-{i}", *spot) for i, spot in enumerate(spots)]
+    near = lambda p, q: math.acos(min(1.0, sum(a * b for a, b in zip(p, q)))) * 6371 <= 0.5
+    point = lambda lat, lng: (math.cos(lat) * math.cos(lng), math.cos(lat) * math.sin(lng), math.sin(lat))
+    points = {m: point(math.radians(lat), math.radians(lng)) for m, lat, lng in rows}
+    want, left = {}, set(points)
+    while left:
+        found, todo = set(), [left.pop()]
+        while todo:
+            found.add(m := todo.pop())
+            todo += (more := {n for n in left if near(points[m], points[n])})
+            left -= more
+        want |= {m: (min(found), len(found)) for m in found}
+    got = hotspots.hotspots(spark.createDataFrame(rows, "meter_id string, lat double, lng double"))
+    assert {r.meter_id: (r.hotspot, r.meters) for r in got.collect()} == want
+    assert hotspots.hotspots(spark.createDataFrame([], "meter_id string, lat double, lng double")).isEmpty()
+
+
+def test_outage_hours_are_cut_at_month_ends_and_add_up(spark):
+    day = 24 * 60
+    readings = readings_of(spark, [
+        (1, "MTR-A-1", 0, "Fault", "0"), (2, "MTR-A-1", 60, "Fault", "0"), (3, "MTR-A-1", 40 * day, "Normal", "1"),
+        (4, "MTR-A-1", 41 * day, "Fault", "0"), (5, "MTR-A-2", 0, "fault", "1"), (6, "MTR-B-1", 0, "Fault", "0"), (7, "MTR-A-3", 31 * day - 60, "Fault", "0"),
+        (8, "MTR-A-3", 31 * day - 30, None, "0")])
+    zones = spark.createDataFrame([("MTR-A",)], "prefix string")
+    got = {(r.month.month, r.meters): (r.outages, r.hours) for r in reliability.outage_reliability(readings, zones).collect()}
+    # The third meter's outage ends as February begins.
+    assert got == {(1, 3): (2, 31 * 24 - 0.5 + 0.5), (2, 3): (1, 9 * 24 + 0.5)}
+
+
+def test_an_onset_needs_a_drop_and_enough_days(spark):
+    days = [f"d{i}" for i in range(80)]
+    steady, gone = ["4"] * 80, ["4"] * 45 + ["1"] * 35
+    rows = {"steady": steady, "gone": gone, "risen": gone[::-1], "short": gone[:45] + ["1"] * 14 + [None] * 21, "empty": ["n/a"] * 80,
+            "late": ["4"] * 60 + ["1"] * 20}
+    table = spark.createDataFrame([(c, "0", *cells) for c, cells in rows.items()], ", ".join(f"{c} string" for c in ["cons_no", "flag", *days]))
+    got = {r.cons_no: r for r in onset.theft_onsets(table).collect()}
+    assert got["gone"].onset == "d45" and got["gone"].lost_kwh > 0 and got["gone"].before > got["gone"].after
+    assert all(got[c][1:] == (None,) * 4 for c in ("short", "empty", "risen"))
+    assert len(got) == len(rows)
+    # Only a day's share of the fleet's use counts, so scaling a day changes no onset.
+    scaled = onset.theft_onsets(table.withColumn("d3", F.expr("cast(cast(d3 as double) * 7 as string)"))).collect()
+    assert {r.cons_no: r.onset for r in scaled} == {c: r.onset for c, r in got.items()}
