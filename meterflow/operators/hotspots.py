@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.text import zone_prefix
 from meterflow.operators.components import connected_components
+from meterflow.session import materialize
 
 EARTH_KM = 6371
 REACH_KM = 0.5
@@ -55,7 +56,8 @@ def hotspots(suspects: DataFrame, reach_km: float = REACH_KM) -> DataFrame:
                      (EARTH_KM * F.sin(lat)).alias("z"))
     on_axis = lambda c: F.floor(F.col("p")[c] / edge) + (1 << AXIS_BITS - 1)
     cube = F.shiftleft(on_axis("x"), 2 * AXIS_BITS) + F.shiftleft(on_axis("y"), AXIS_BITS) + on_axis("z")
-    placed = suspects.withColumn("p", place).withColumn("cube", cube)
+    # Written, since every later step reads it; suspects are few beside the readings they come from.
+    placed = materialize(suspects.withColumn("p", place).withColumn("cube", cube), "suspects")
     points = placed.select("cube", "p").distinct()
     cubes = placed.groupBy("cube").agg(F.min("meter_id").alias("first"), F.count("*").alias("n"),
                                        F.struct(*[F.avg(f"p.{c}").alias(c) for c in "xyz"]).alias("centre"))
@@ -77,7 +79,8 @@ def _cubes_in_reach(points: DataFrame, cubes: DataFrame, straight: float) -> Dat
              .join(cubes.select(F.col("cube").alias("b"), "centre"), "b").select("a", "b", "centre"))
     of_a, of_b = (points.select(F.col("cube").alias(c), F.col("p").alias(f"p{c}")) for c in "ab")
     facing = pairs.join(of_a, "a").groupBy("a", "b").agg(F.min_by("pa", _distance("pa", "centre")).alias("pa"))
-    tried = facing.join(of_b, "b").groupBy("a", "b").agg((F.min(_distance("pa", "pb")) <= straight).alias("near"))
+    tried = materialize(facing.join(of_b, "b").groupBy("a", "b").agg((F.min(_distance("pa", "pb")) <= straight).alias("near")),
+                        "suspect_cubes")
     compared = (tried.filter(~F.col("near")).select("a", "b").join(of_a, "a").join(of_b, "b")
                 .filter(_distance("pa", "pb") <= straight).select("a", "b").distinct())
     return tried.filter("near").select("a", "b").unionByName(compared)
