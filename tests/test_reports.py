@@ -150,5 +150,5 @@ def test_an_onset_needs_a_drop_and_enough_days(spark):
     assert all(got[c][1:] == (None,) * 4 for c in ("short", "empty", "risen"))
     assert len(got) == len(rows)
     # Only a day's share of the fleet's use counts, so scaling a day changes no onset.
-    scaled = onset.theft_onsets(table.withColumn("d3", F.expr("cast(cast(d3 as double) * 7 as string)"))).collect()
+    scaled = onset.theft_onsets(table.withColumn("d3", F.expr("cast(try_cast(d3 as double) * 7 as string)"))).collect()
     assert {r.cons_no: r.onset for r in scaled} == {c: r.onset for c, r in got.items()}
