@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.formats import short_time_text
 from meterflow.functions.text import load_number, zone_prefix
-from meterflow.operators.ranking import exact_ranks
+from meterflow.operators.sequential import newest_first
 
 # Default message table keyed by exact meter status: (title, description).
 DEFAULT_MESSAGES: Mapping[str, tuple[str, str]] = {
@@ -63,8 +63,8 @@ def derive_meter_logs(readings: DataFrame, messages: DataFrame) -> DataFrame:
 def alert_feed(alerts: DataFrame, unread_only: bool = False) -> DataFrame:
     """Alerts newest first with display defaults and a status label.
 
-    ``position`` is an exact rank by (ts desc, alert_id desc), computed with a
-    distributed sort rather than a single-partition window.
+    ``position`` counts by (ts desc, alert_id desc), within chunks of time and across them,
+    rather than in a single-partition window.
     """
     a = alerts.filter(F.col("ts").isNotNull())
     if unread_only:
@@ -79,8 +79,8 @@ def alert_feed(alerts: DataFrame, unread_only: bool = False) -> DataFrame:
         F.coalesce("description", F.lit("No details provided")).alias("description"),
         F.coalesce("location", "address", F.lit("Address not found")).alias("place"),
         F.coalesce("is_read", F.lit(False)).alias("is_read"))
-    ranked = exact_ranks(shown, [F.col("ts").desc(), F.col("alert_id").desc()])
-    return ranked.select((F.col("rank0") + 1).cast("int").alias("position"), "alert_id",
+    ranked = newest_first(shown, "ts", [F.desc("alert_id")])
+    return ranked.select("position", "alert_id",
                          "meter_id", "label", "type", "description", "place", "is_read", "ts")
 
 
@@ -108,10 +108,10 @@ def meter_log_history(logs: DataFrame) -> DataFrame:
     """Each meter's logs newest first, with display defaults, a time text and confidence."""
     l = logs.filter(F.col("ts").isNotNull()).withColumn(
         "status", F.coalesce("status", F.lit("Normal")))
-    ranked = exact_ranks(l, [F.col("ts").desc(), F.col("log_id").desc()], group=["meter_id"])
+    ranked = newest_first(l, "ts", [F.desc("log_id")], ["meter_id"])
     confidence = F.when((F.col("ml_confidence") > 0) & (F.col("status") != "Normal"),
                         F.col("ml_confidence"))
-    return ranked.select("meter_id", (F.col("rank0") + 1).cast("int").alias("position"),
+    return ranked.select("meter_id", "position",
                          "log_id", "ts", short_time_text("ts").alias("time_text"), "status",
                          F.coalesce("title", F.lit("Incident")).alias("title"), "description",
                          F.coalesce("is_critical", F.lit(False)).alias("is_critical"),

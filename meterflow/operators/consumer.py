@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from meterflow.functions.formats import card_time_text
-from meterflow.operators.ranking import exact_ranks
+from meterflow.operators.sequential import newest_first
 
 DASH = "—"
 DEFAULT_ADMIN_ID = "ADMIN-001"
@@ -37,9 +37,9 @@ def meter_cards(meter_state: DataFrame, typed_ids: DataFrame) -> DataFrame:
 def usage_statements(usage: DataFrame) -> DataFrame:
     """Each meter's billing periods newest first, with display title, amount and flags."""
     u = usage.filter(F.col("ts").isNotNull())
-    ranked = exact_ranks(u, [F.col("ts").desc(), F.col("period_id").desc()], group=["meter_id"])
+    ranked = newest_first(u, "ts", [F.desc("period_id")], ["meter_id"])
     return ranked.select(
-        "period_id", "meter_id", (F.col("rank0") + 1).cast("int").alias("position"), "ts",
+        "period_id", "meter_id", "position", "ts",
         F.coalesce("label", "month", F.lit(DASH)).alias("title"),
         F.coalesce("units", F.lit(0.0)).alias("units"),
         F.coalesce(F.col("amount").cast("bigint"), F.lit(0)).cast("bigint").alias("amount_shown"),

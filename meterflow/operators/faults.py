@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.operators.ranking import exact_ranks
+from meterflow.operators.sequential import newest_first
 
 TICKET_COLUMNS = ("fault_id", "meter_id", "ts", "status", "type", "description",
                   "resolved_at", "resolved_by", "consumer_ack")
@@ -183,17 +183,16 @@ def resolved_fault_groups(tickets: DataFrame, archive: DataFrame) -> DataFrame:
     per = per.select("meter_id", F.col("resolved_count").cast("bigint"),
                      F.col("_l.type").alias("latest_type"),
                      F.col("_l.resolved_at").alias("latest_resolved_at"))
-    ranked = exact_ranks(per, [F.col("latest_resolved_at").desc_nulls_last(), F.col("meter_id")])
-    return ranked.select((F.col("rank0") + 1).cast("int").alias("position"), "meter_id",
+    ranked = newest_first(per, "latest_resolved_at", [F.asc("meter_id")])
+    return ranked.select("position", "meter_id",
                          "resolved_count", "latest_type", "latest_resolved_at")
 
 
 def resolved_fault_history(tickets: DataFrame, archive: DataFrame) -> DataFrame:
     """Each unarchived meter's resolved tickets, latest resolve first."""
     v = _visible_resolved(tickets, archive)
-    ranked = exact_ranks(v, [F.col("resolved_at").desc_nulls_last(), F.col("fault_id").desc()],
-                         group=["meter_id"])
-    return ranked.select("meter_id", (F.col("rank0") + 1).cast("int").alias("position"),
+    ranked = newest_first(v, "resolved_at", [F.desc("fault_id")], ["meter_id"])
+    return ranked.select("meter_id", "position",
                          "fault_id", "type", "ts", "resolved_at", "resolved_by")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -73,3 +73,19 @@ def previous_values(df: DataFrame, key: str, ts: str, tiebreak: Sequence[str],
         out = out.withColumn(prefix + v, F.when(first_in_chunk, F.col("_carry")[v])
                              .otherwise(F.col("_prev")[v]))
     return out.drop("_chunk", "_prev", "_carry")
+
+
+def newest_first(df: DataFrame, ts: str, tiebreak: Sequence[Column], keys: Sequence[str] = (),
+                 out: str = "position", chunk: str = DEFAULT_CHUNK) -> DataFrame:
+    """Add ``out``: the row's place from 1 among its keys' rows, or among all, latest ``ts`` first.
+
+    Rows without a time come last. ``tiebreak`` makes the order total. Rows are numbered within their
+    chunk of time; only the chunks' counts are added up across chunks.
+    """
+    c = df.withColumn("_chunk", F.coalesce(_chunk(ts, chunk), F.lit("")))
+    later = Window.partitionBy(*keys).orderBy(F.desc("_chunk")).rowsBetween(Window.unboundedPreceding, -1)
+    counts = c.groupBy(*keys, "_chunk").agg(F.count("*").alias("_n"))
+    offsets = counts.select(*keys, "_chunk", F.coalesce(F.sum("_n").over(later), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy(*keys, "_chunk").orderBy(F.col(ts).desc_nulls_last(), *tiebreak)
+    return (c.withColumn("_place", F.row_number().over(inside)).join(offsets, [*keys, "_chunk"])
+            .withColumn(out, (F.col("_before") + F.col("_place")).cast("int")).drop("_chunk", "_place", "_before"))
