@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.operators import anomaly, features, onset, profiling, readings
+from meterflow.operators import anomaly, features, onset, profiling, readings, shapes
 from meterflow.schemas import CONSUMER_ID, LABEL
 from meterflow.session import table_path
 from meterflow.sources.consumption import day_columns, distinct_consumers, distinct_labels, read_consumption
@@ -122,3 +122,8 @@ def suspect_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 def theft_onset_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day from which each consumer's use fell against the fleet, and the energy missing since."""
     return onset.theft_onsets(load_consumers(spark, data_dir))
+
+
+def load_shape_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consumers grouped by the shape of their year, with each group's share of theft."""
+    return shapes.shape_groups(load_consumers(spark, data_dir))
