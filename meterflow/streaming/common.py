@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
+BATCH_BYTES = 256 << 20  # of Parquet files in a micro-batch whose number of files isn't given
 ABSENT = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")  # no such folder, or one without data
 
 
@@ -42,10 +42,15 @@ def stream_path(spark: SparkSession, path: str) -> str:
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
-                max_files_per_trigger: int = 1) -> DataFrame:
-    """A Parquet file stream with a declared schema."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(stream_path(spark, path)))
+                max_files_per_trigger: int | None = 1) -> DataFrame:
+    """A Parquet file stream with a declared schema.
+
+    A micro-batch takes up to ``max_files_per_trigger`` files; with None, as many as make up
+    ``BATCH_BYTES``, so that the number of batches follows the data and not how it is cut into files.
+    """
+    limit = (("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None else
+             ("maxFilesPerTrigger", max_files_per_trigger))
+    return spark.readStream.schema(schema).option(*limit).parquet(stream_path(spark, path))
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
@@ -108,12 +113,13 @@ def new_readings(batch: DataFrame, batch_id: int, seen_root: str) -> DataFrame:
     if names:
         seen = read_present(spark, f"{seen_root}/event_date={{{','.join(names)}}}", basePath=seen_root)
         if seen is not None:
-            fresh = rows.join(seen.filter(F.col("batch_id") < batch_id).select("reading_id"), "reading_id", "left_anti")
-    fresh = fresh.persist()
-    (fresh.select("reading_id", "event_date", F.lit(batch_id).alias("batch_id"))
+            fresh = rows.join(seen.filter(F.col("batch_id") < batch_id).select("reading_id"), "reading_id", "left_anti").persist()
+    # A few files per date, rather than one from every task.
+    (fresh.select("reading_id", "event_date", F.lit(batch_id).alias("batch_id")).hint("rebalance", "event_date")
      .write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
      .partitionBy("event_date", "batch_id").parquet(seen_root))
-    rows.unpersist()
+    if fresh is not rows:
+        rows.unpersist()
     return fresh
 
 

@@ -41,7 +41,7 @@ def meter_state_batch(batch: DataFrame, batch_id: int, out: str, meter_state: Da
 
 
 def meter_state_stream(spark: SparkSession, source: str, meter_state: DataFrame, zones: DataFrame,
-                       out: str, max_files_per_trigger: int = 1) -> DataFrame:
+                       out: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Fold the stream into per-meter totals and write a new snapshot per batch; return the latest.
 
     A stream with no batch yet returns the stored snapshot unchanged in the
@@ -95,7 +95,7 @@ def grid_kpis_from_counts(counts: DataFrame) -> DataFrame:
 
 
 def grid_kpi_stream(spark: SparkSession, source: str, out: str,
-                    max_files_per_trigger: int = 1) -> DataFrame:
+                    max_files_per_trigger: int | None = 1) -> DataFrame:
     """Keep status counts, efficiency and theft loss current; return the latest KPI row."""
     stream = read_stream(spark, source, METER_READINGS, max_files_per_trigger)
     run_available(stream, lambda df, bid: grid_kpi_batch(df, bid, out), f"{out}/checkpoint")
@@ -108,4 +108,4 @@ def grid_kpi_stream(spark: SparkSession, source: str, out: str,
 def grid_kpi_stream_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Grid indicators over the telemetry table consumed as a stream."""
     out = out_dir or run_dir(spark, "grid_kpi_stream")
-    return grid_kpi_stream(spark, table_path(data_dir, "meter_readings"), out)
+    return grid_kpi_stream(spark, table_path(data_dir, "meter_readings"), out, None)

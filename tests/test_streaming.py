@@ -55,6 +55,19 @@ def test_meter_state_and_kpis_stream_equal_batch(spark):
     assert_same_rows(k, kb.columns, [tuple(r) for r in kb.collect()])
 
 
+def test_small_files_share_a_batch(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+    rows = spark.range(400).selectExpr(
+        "id AS reading_id", "concat('MTR-AAA-', id % 7) AS meter_id",
+        "timestamp_ntz'2026-01-01 00:00:00' + make_dt_interval(id % 3) AS ts", "'Normal' AS status",
+        "'1.5' AS current_load", "CAST(NULL AS DOUBLE) AS lat", "CAST(NULL AS DOUBLE) AS lng")
+    rows.repartition(8).write.parquet(f"{work}/meter_readings.parquet")
+    assert state.grid_kpi_stream_job(spark, work, f"{work}/out").first().total == 400
+    assert [p.name for p in Path(f"{work}/out/counts").glob("v=*")] == ["v=0"]
+    # The index of seen ids has one small file per date, not one from every task.
+    assert len(list(Path(f"{work}/out/seen").rglob("*.parquet"))) == 3
+
+
 def test_retried_batch_replaces_its_own_output(spark):
     from meterflow.operators import alerts
     work = tempfile.mkdtemp(prefix="run-")
