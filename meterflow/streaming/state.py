@@ -62,7 +62,7 @@ def meter_state_stream_job(spark: SparkSession, data_dir: str, out_dir: str | No
     out = out_dir or run_dir(spark, "meter_state_stream")
     return meter_state_stream(spark, table_path(data_dir, "meter_readings"),
                               read_table(spark, data_dir, "meter_state"),
-                              read_table(spark, data_dir, "meter_zones"), out)
+                              read_table(spark, data_dir, "meter_zones"), out, None)
 
 
 def _grid_partial(readings: DataFrame) -> DataFrame:
