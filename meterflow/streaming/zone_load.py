@@ -74,7 +74,7 @@ def load_curve(sums: DataFrame) -> DataFrame:
 
 
 def zone_load_stream(spark: SparkSession, source: str, zones: DataFrame, out: str,
-                     max_files_per_trigger: int = 1) -> DataFrame:
+                     max_files_per_trigger: int | None = 1) -> DataFrame:
     """Fold what has arrived into the buckets under ``out``; return the curve of all zones and hours."""
     stream = read_stream(spark, source, METER_READINGS, max_files_per_trigger)
     run_available(stream, lambda df, batch_id: zone_load_batch(df, batch_id, out, zones), f"{out}/checkpoint")
@@ -87,4 +87,4 @@ def zone_load_stream(spark: SparkSession, source: str, zones: DataFrame, out: st
 def zone_hourly_load_stream_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each zone's readings, mean and peak load per clock hour, from the telemetry table as a stream."""
     return zone_load_stream(spark, table_path(data_dir, "meter_readings"), read_table(spark, data_dir, "meter_zones"),
-                            out_dir or run_dir(spark, "zone_hourly_load"))
+                            out_dir or run_dir(spark, "zone_hourly_load"), None)
