@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.common import documents, mix64, ship_library
 from meterflow.llm.shingles import running_hash
-from meterflow.session import materialize
+from meterflow.session import materialize, recorded_tables, remove_recorded
 
 LENGTH = 100  # bytes of a string that may not repeat
 INNER = 40  # bytes of the strings that serve as anchors
@@ -227,22 +227,28 @@ def remove_repeats(docs: DataFrame, group_rows: int = 2_000) -> DataFrame:
                      pa.array(s.name[repeated].view(np.int64)), pa.array(cut, pa.binary())],
                     names=["doc_id", "text_key", "start", "run", "anchor", "name", "piece"])
 
-    found = materialize(keyed.mapInArrow(
-        pieces, "doc_id long, text_key long, start long, run long, anchor long, name long, piece binary"), "repeat_pieces")
+    written: list[str] = []
     place = F.struct("doc_id", "text_key", "start")
-    firsts = materialize(found.groupBy("anchor", "name").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")),
-                         "first_pieces")
+    with recorded_tables(written):
+        found = materialize(keyed.mapInArrow(
+            pieces, "doc_id long, text_key long, start long, run long, anchor long, name long, piece binary"), "repeat_pieces")
+        firsts = materialize(found.groupBy("anchor", "name").agg(
+            F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), F.count("piece").alias("n_pieces")), "first_pieces")
     # A divided anchor's stretches are compared once each, where they occur first.
-    shared = (found.filter(F.col("piece").isNotNull()).join(firsts.select("anchor", "name", "first"), ["anchor", "name"])
+    divided = firsts.filter("n_pieces > 0")
+    shared = (found.filter(F.col("piece").isNotNull()).join(divided.select("anchor", "name", "first"), ["anchor", "name"])
               .filter(place == F.col("first")))
-    groups = max(1, found.filter(F.col("piece").isNotNull()).select("anchor", "name").distinct().count() // group_rows)
+    groups = max(1, divided.count() // group_rows)
     partly = (shared.select("first.*", "run", "piece", F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("part"))
               .groupBy("part").applyInPandas(lambda frame: _later_strings(frame),
                                              "doc_id long, text_key long, start long, end long"))
-    wholly = (found.drop("piece").join(firsts.filter("n > 1").drop("n"), ["anchor", "name"]).filter(place != F.col("first"))
+    wholly = (found.drop("piece").join(firsts.filter("n > 1").select("anchor", "name", "first"), ["anchor", "name"])
+              .filter(place != F.col("first"))
               .select("doc_id", "text_key", "start", (F.col("start") + F.col("run") + LENGTH - 1).alias("end")))
-    marks = (partly.unionByName(wholly).distinct().groupBy("doc_id", "text_key")
-             .agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
+    # Written before the texts are shuffled, so that the stretches needn't stay on disk beside them.
+    marks = materialize(partly.unionByName(wholly).groupBy("doc_id", "text_key")
+                        .agg(F.collect_set(F.struct("start", "end")).alias("ranges")), "repeat_ranges")
+    remove_recorded(spark, written)
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

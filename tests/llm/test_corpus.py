@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meterflow.llm import (bpe, language, mixing, parity_join, pii, quality_rules, repeats, sharding, syncmers,
                            token_scan)
+from meterflow.session import shared_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -140,6 +142,15 @@ def test_repeated_strings_are_cut(table):
     assert {r.doc_id: (r.n_removed, bytes(r.kept)) for r in repeats.remove_repeats(table).collect()} == want
 
 
+def test_stretches_do_not_stay_beside_the_ranges_found(spark):
+    folder = Path(shared_dir(spark).removeprefix("file:")) / "meterflow"
+    before = set(folder.glob("*_pieces/*"))
+    table = spark.createDataFrame(enumerate(made_up_texts(8)), "doc_id long, text string")
+    kept = repeats.remove_repeats(table)
+    assert set(folder.glob("*_pieces/*")) == before and any(folder.glob("repeat_ranges/*"))
+    assert kept.agg(F.sum("n_removed")).first()[0] > 0
+
+
 def test_a_rule_is_learned_and_leaves_good_texts():
     rng = random.Random(2)
     examples = [({"a": rng.random(), "b": rng.random()}, False) for _ in range(600)]
