@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.common import documents, mix64, ship_library
 from meterflow.llm.shingles import running_hash
-from meterflow.session import materialize, recorded_tables, remove_recorded
+from meterflow.session import materialize, recorded_tables, remove_recorded, shuffles_freed
 
 LENGTH = 100  # bytes of a string that may not repeat
 INNER = 40  # bytes of the strings that serve as anchors
@@ -178,17 +178,9 @@ def _cut(text: bytes, ranges: list) -> tuple[int, int, bytes]:
     return removed, spans, b"".join([*kept, text[at:]])
 
 
-def remove_repeats(docs: DataFrame, group_rows: int = 2_000) -> DataFrame:
-    """``doc_id, n_bytes, n_removed, n_spans, kept`` for every row of ``docs`` (``doc_id, text``).
-
-    Removes each byte in a 100-byte string that starts earlier in the corpus, in order of
-    ``doc_id`` and position; null ids come first, and texts with one id are ordered by a
-    hash. Rows with equal id and text count as one document. Null texts are empty.
-    """
-    spark = docs.sparkSession
-    ship_library(spark)
-    keyed = docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"), F.xxhash64("text").alias("text_key"),
-                        F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+def _repeated_ranges(keyed: DataFrame, group_rows: int) -> DataFrame:
+    """``doc_id, text_key, ranges``: the byte ranges to remove from the texts that have any."""
+    spark = keyed.sparkSession
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,8 +191,9 @@ def remove_repeats(docs: DataFrame, group_rows: int = 2_000) -> DataFrame:
                     [pa.array(np.append(s.anchor, s.anchor[own]).view(np.int64)),
                      pa.array(np.append(s.name, ~s.name[own]).view(np.int64))], names=["anchor", "name"])
 
-    shift = 64 - BITMAP_BITS
-    bit = F.shiftrightunsigned("anchor", shift)
+    # The low bits: an anchor is the least of many hashes, so its high ones are nearly always zeros.
+    low = (1 << BITMAP_BITS) - 1
+    bit = F.col("anchor").bitwiseAND(low)
     one = F.expr("shiftleft(1L, cast(bit & 63 as int))")
     words = (keyed.select("text").mapInArrow(anchors, "anchor long, name long").groupBy("anchor")
              .agg(F.count(F.lit(1)).alias("n"), F.min("name").alias("least"), F.max("name").alias("most"))
@@ -216,7 +209,7 @@ def remove_repeats(docs: DataFrame, group_rows: int = 2_000) -> DataFrame:
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for s in stretches(batch.column("text").to_pylist()):
-                bits = s.anchor >> np.uint64(shift)
+                bits = s.anchor & np.uint64(low)
                 repeated, divided = (known.value[:, bits >> np.uint64(6)] >> (bits & np.uint64(63))) & np.uint64(1) == 1
                 cut = [s.data[a:a + r + LENGTH - 1] if d else None for a, r, d in zip(
                     s.at[repeated].tolist(), s.run[repeated].tolist(), divided[repeated].tolist())]
@@ -228,27 +221,45 @@ def remove_repeats(docs: DataFrame, group_rows: int = 2_000) -> DataFrame:
                     names=["doc_id", "text_key", "start", "run", "anchor", "name", "piece"])
 
     written: list[str] = []
-    place = F.struct("doc_id", "text_key", "start")
     with recorded_tables(written):
         found = materialize(keyed.mapInArrow(
             pieces, "doc_id long, text_key long, start long, run long, anchor long, name long, piece binary"), "repeat_pieces")
+        # The first of equal stretches brings its bytes along, so that no other piece is shuffled again.
         firsts = materialize(found.groupBy("anchor", "name").agg(
-            F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), F.count("piece").alias("n_pieces")), "first_pieces")
-    # A divided anchor's stretches are compared once each, where they occur first.
-    divided = firsts.filter("n_pieces > 0")
-    shared = (found.filter(F.col("piece").isNotNull()).join(divided.select("anchor", "name", "first"), ["anchor", "name"])
-              .filter(place == F.col("first")))
-    groups = max(1, divided.count() // group_rows)
-    partly = (shared.select("first.*", "run", "piece", F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("part"))
-              .groupBy("part").applyInPandas(lambda frame: _later_strings(frame),
-                                             "doc_id long, text_key long, start long, end long"))
-    wholly = (found.drop("piece").join(firsts.filter("n > 1").select("anchor", "name", "first"), ["anchor", "name"])
-              .filter(place != F.col("first"))
+            F.min(F.struct("doc_id", "text_key", "start", "run", "piece")).alias("first"), F.count(F.lit(1)).alias("n")),
+            "first_pieces")
+        # A divided anchor's stretches are compared once each, where they occur first.
+        shared = firsts.filter(F.col("first.piece").isNotNull())
+        groups = max(1, shared.count() // group_rows)
+        # Written by itself, so that the shuffled pieces are gone before the equal stretches are shuffled.
+        partly = materialize(
+            shared.select("first.*", F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("part"))
+            .groupBy("part").applyInPandas(lambda frame: _later_strings(frame),
+                                           "doc_id long, text_key long, start long, end long"), "divided_ranges")
+    place = lambda of: F.struct(*[F.col(of + c) for c in ("doc_id", "text_key", "start")])
+    repeated = firsts.filter("n > 1").select("anchor", "name", place("first.").alias("first"))
+    wholly = (found.drop("piece").join(repeated, ["anchor", "name"]).filter(place("") != F.col("first"))
               .select("doc_id", "text_key", "start", (F.col("start") + F.col("run") + LENGTH - 1).alias("end")))
     # Written before the texts are shuffled, so that the stretches needn't stay on disk beside them.
-    marks = materialize(partly.unionByName(wholly).groupBy("doc_id", "text_key")
-                        .agg(F.collect_set(F.struct("start", "end")).alias("ranges")), "repeat_ranges")
+    ranges = materialize(partly.unionByName(wholly).groupBy("doc_id", "text_key")
+                         .agg(F.collect_set(F.struct("start", "end")).alias("ranges")), "repeat_ranges")
     remove_recorded(spark, written)
+    return ranges
+
+
+def remove_repeats(docs: DataFrame, group_rows: int = 2_000) -> DataFrame:
+    """``doc_id, n_bytes, n_removed, n_spans, kept`` for every row of ``docs`` (``doc_id, text``).
+
+    Removes each byte in a 100-byte string that starts earlier in the corpus, in order of
+    ``doc_id`` and position; null ids come first, and texts with one id are ordered by a
+    hash. Rows with equal id and text count as one document. Null texts are empty.
+    """
+    spark = docs.sparkSession
+    ship_library(spark)
+    keyed = docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"), F.xxhash64("text").alias("text_key"),
+                        F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    with shuffles_freed(spark):
+        marks = _repeated_ranges(keyed, group_rows)
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

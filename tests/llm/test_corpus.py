@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meterflow.llm import (bpe, language, mixing, parity_join, pii, quality_rules, repeats, sharding, syncmers,
                            token_scan)
-from meterflow.session import shared_dir
+from meterflow.session import materialize, shared_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -151,6 +151,30 @@ def test_stretches_do_not_stay_beside_the_ranges_found(spark):
     assert kept.agg(F.sum("n_removed")).first()[0] > 0
 
 
+def test_rows_with_equal_id_and_text_are_one_document(spark):
+    text = made_up_texts(1)[0]
+    rows = [(1, text), (1, text), (2, text[:150] + "!" + text[151:])]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_removed > 0) for r in got) == [(1, False), (1, False), (2, True)]
+
+
+def test_only_repeated_stretches_are_written(spark, monkeypatch):
+    written = {}
+
+    def counted(df, job):
+        made = materialize(df, job)
+        written[job] = made.filter("doc_id = 2").count() if job == "repeat_pieces" else None
+        return made
+
+    monkeypatch.setattr(repeats, "materialize", counted)
+    rng = random.Random(5)
+    # Made-up letters. The last text shares no string with the others.
+    copied, alone = ("".join(rng.choices("abcdefgh", k=1_500_000)) for _ in range(2))
+    table = spark.createDataFrame(enumerate([copied, copied, alone]), "doc_id long, text string")
+    assert [r.n_removed for r in repeats.remove_repeats(table).orderBy("doc_id").collect()] == [0, len(copied), 0]
+    assert written["repeat_pieces"] < 100
+
+
 def test_a_rule_is_learned_and_leaves_good_texts():
     rng = random.Random(2)
     examples = [({"a": rng.random(), "b": rng.random()}, False) for _ in range(600)]
